@@ -65,7 +65,7 @@ def snapshot_date(path) -> Column:
     or the first one is not a real calendar date ('31_02_2025')."""
     stamp = F.regexp_extract(_col(path), r"([0-9]{2}_[0-9]{2}_[0-9]{4})", 1)
     year = F.substring(stamp, 7, 4).try_cast("int")
-    parsed = F.try_to_date(stamp, F.lit("dd_MM_yyyy"))
+    parsed = F.try_to_date(stamp, "dd_MM_yyyy")
     return F.when((stamp != "") & (year >= 1), parsed)
 
 

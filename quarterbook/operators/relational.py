@@ -329,8 +329,6 @@ def limit_with_remainder(df: DataFrame, n: int, order: Sequence[str], by: Sequen
         return (top.join(counts, on=list(by), how="inner")
                 .withColumn("remaining", F.greatest(F.col("_total") - n, F.lit(0)).cast("bigint"))
                 .drop("_total", "_pos"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     top = df.orderBy(*order_cols).limit(n)
-    return (top.crossJoin(F.broadcast(total))
-            .withColumn("remaining", F.greatest(F.col("_total") - n, F.lit(0)).cast("bigint"))
-            .drop("_total"))
+    return top.withColumn("remaining", F.greatest(total - n, F.lit(0)).cast("bigint"))
