@@ -8,37 +8,9 @@ so the two check each other.
 
 from __future__ import annotations
 
-from .families import FAMILIES, FINANCIAL_EQUITY, OPERATING_ADJUSTMENT, OTHER_OPERATING, PLAN_RESULT, \
-    TAXES_PROFIT_SHARING
-
-# White space stripped from the ends of ids (same set as the Spark expressions).
-_WS = r"[\t\n\v\f\r\x{1c}-\x{1f}\x{85}\pZ]"
-
-# Cleaned ledger lines: id, account, lenient balances, movement, quarter parts.
-CLEAN_LINES_CTE = rf"""
-clean_text AS (
-    SELECT *,
-        coalesce(regexp_replace(regexp_replace(regexp_replace(reg_ans,
-            '^{_WS}+|{_WS}+$', '', 'g'), '\.0$', ''), '[^0-9]', '', 'g'), '') AS id_text,
-        coalesce(regexp_replace(cd_conta_contabil, '[^0-9]', '', 'g'), '') AS account,
-        regexp_replace(translate(vl_saldo_inicial, ',.', '.'), '[^0-9.\-]', '', 'g') AS open_text,
-        regexp_replace(translate(vl_saldo_final, ',.', '.'), '[^0-9.\-]', '', 'g') AS close_text
-    FROM ledger_lines
-),
-clean_all AS (
-    SELECT *,
-        CASE WHEN id_text <> '' THEN TRY_CAST(id_text AS BIGINT) END AS entity_id,
-        CAST(coalesce(CASE WHEN regexp_full_match(open_text, '-?([0-9]+\.?[0-9]*|\.[0-9]+)')
-                      THEN round(TRY_CAST(open_text AS DECIMAL(38,10)), 2) END, 0) AS DECIMAL(38,2)) AS opening,
-        CAST(coalesce(CASE WHEN regexp_full_match(close_text, '-?([0-9]+\.?[0-9]*|\.[0-9]+)')
-                      THEN round(TRY_CAST(close_text AS DECIMAL(38,10)), 2) END, 0) AS DECIMAL(38,2)) AS closing,
-        TRY_CAST(regexp_extract(period, '^([1-4])T([0-9]{{4}})$', 2) AS INTEGER) AS year,
-        TRY_CAST(regexp_extract(period, '^([1-4])T([0-9]{{4}})$', 1) AS INTEGER) AS quarter
-    FROM clean_text
-),
-clean AS (
-    SELECT *, CAST(closing - opening AS DECIMAL(38,2)) AS movement FROM clean_all
-)"""
+from .families import (FAMILIES, FINANCIAL_EQUITY, OPERATING_ADJUSTMENT, OTHER_OPERATING, PLAN_RESULT,
+                       TAXES_PROFIT_SHARING)
+from .sql_common import CLEAN_LINES_CTE
 
 
 def _quoted(accounts) -> str:
@@ -148,3 +120,8 @@ SELECT entity_id, period, premiums, claims, plan_result,
     CAST(plan_result + other_operating + operating_adjustment + financial_equity_total - tax_total
          AS DECIMAL(38,2)) AS net_result
 FROM z"""
+
+
+# The statement's headline lines only.
+INCOME_STATEMENT_HEADLINE_SQL = f"""SELECT entity_id, period, premiums, claims, plan_result, gross_result,
+    operating_result, pretax_result, net_result FROM ({INCOME_STATEMENT_SQL})"""

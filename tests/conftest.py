@@ -3,6 +3,7 @@ Spark result with DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -71,6 +72,11 @@ def duck(tables_dir: str, sql: str):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (dt.datetime, dt.date)):
+        if isinstance(v, dt.datetime):
+            v = v.replace(tzinfo=None)
+            return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat(sep=" ")
+        return v.isoformat()
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, Decimal):
@@ -101,6 +107,9 @@ def rows_of_pandas(pdf, cols):
         for v in rec:
             try:
                 import pandas as pd
+                if isinstance(v, pd.Timestamp):
+                    vals.append(_norm(v.to_pydatetime()))
+                    continue
                 if v is pd.NaT or (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist")
                                    and pd.isna(v)):
                     vals.append(None)
