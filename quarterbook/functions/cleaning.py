@@ -10,18 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space stripped from the ends of a value: ASCII controls \t \n \v \f \r,
-# the separators \x1c-\x1f, NEL, and every Unicode separator (\p{Z}: the space,
-# no-break space, the en/em spaces, line and paragraph separators, ...).
-WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# White space stripped from the ends of a value: every character Python counts
+# as white space - the ASCII controls \t \n \v \f \r, the separators
+# \x1c-\x1f, NEL, and the Unicode separators (space, no-break space, the en/em
+# spaces, line and paragraph separators, ideographic space).
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # Text tokens that a CSV reader treats as a missing value, besides the empty field.
 NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A")
 
-# A money amount after cleaning: an optional leading minus, digits, at most one
-# decimal point, and at least one digit.
-_LENIENT_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # A strict amount: optional sign, digits, at most one decimal point.
 _STRICT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -33,8 +30,9 @@ def _col(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove surrounding white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove surrounding white space, tabs and Unicode spaces included (a
+    character-set trim, no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:
@@ -52,8 +50,7 @@ def entity_id_text(c) -> Column:
 
 def entity_id(c) -> Column:
     """Operator id as bigint; NULL when nothing is left or the number is too large."""
-    text = entity_id_text(c)
-    return F.when(text != "", text.try_cast("bigint")).cast("bigint")
+    return entity_id_text(c).try_cast("bigint")
 
 
 def account_code(c) -> Column:
@@ -68,11 +65,17 @@ def _lenient_text(c) -> Column:
     return F.regexp_replace(swapped, r"[^0-9.\-]", "")
 
 
+def _lenient_value(c) -> Column:
+    # Over the cleaned alphabet (digits, '.', '-') a decimal cast accepts
+    # exactly the text an optional leading minus, digits and at most one point
+    # make, with at least one digit; anything else casts to NULL.
+    return _lenient_text(c).try_cast(MONEY)
+
+
 def lenient_amount_valid(c) -> Column:
     """True when a Brazilian-formatted balance reads as a number under the lenient
     rule; NULL, blank and unreadable text are False."""
-    text = _lenient_text(c)
-    return F.coalesce(text.rlike(_LENIENT_NUMBER), F.lit(False))
+    return _lenient_value(c).isNotNull()
 
 
 def lenient_amount(c) -> Column:
@@ -81,9 +84,7 @@ def lenient_amount(c) -> Column:
     '1.234,56' is 1234.56, 'R$ 1.000,00' is 1000, '(5,00)' is 5, '1234.56' is
     123456 (dots are thousands separators), '5,00-' is 0.
     """
-    text = _lenient_text(c)
-    value = F.when(text.rlike(_LENIENT_NUMBER), text.try_cast(MONEY))
-    return F.coalesce(value, F.lit(0).cast(MONEY))
+    return F.coalesce(_lenient_value(c), F.lit(0).cast(MONEY))
 
 
 def strict_amount(c) -> Column:

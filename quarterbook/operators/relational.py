@@ -113,12 +113,11 @@ def derive_lines(df: DataFrame, formulas: Sequence[tuple[str, Mapping[str, int]]
             source = new_cols.get(name, F.col(name))
             parts.append(source if sign > 0 else -source)
         new_cols[line] = reduce(lambda a, b: a + b, parts).cast(dtype)
-    out = df
-    for line, expr in new_cols.items():
-        out = out.withColumn(line, expr)
-    if output is not None:
-        out = out.select(*output)
-    return out
+    # one projection for every line: earlier lines are inlined, and whole-stage
+    # code generation evaluates their shared subexpressions once
+    if output is None:
+        output = [c for c in df.columns if c not in new_cols] + list(new_cols)
+    return df.select(*[new_cols[c].alias(c) if c in new_cols else F.col(c) for c in output])
 
 
 def filter_years(df: DataFrame, years: Sequence[int], col: str = "year") -> DataFrame:
