@@ -418,3 +418,13 @@ def income_statement_from_snapshots(spark: SparkSession, tables_dir: str) -> Dat
     moves = _moves(spark, tables_dir)
     return snapshot_runs.consolidate_from_snapshots(spark, moves, out, statements.DEFAULT_AS_OF,
                                                     measures=STATEMENT_HEADLINE)["statement"]
+
+
+def loss_ratio_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims over premiums per operator and quarter of the premiums-minus-claims result."""
+    return market.loss_ratio_by_quarter(plan_result(spark, tables_dir))
+
+
+def net_result_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each operator's net result against its previous calendar quarter."""
+    return market.net_result_change(income_statement(spark, tables_dir))

@@ -108,3 +108,28 @@ def family_coverage(moves: DataFrame) -> DataFrame:
     return (moves.where(acct.isin(list(statement_accounts())))
             .groupBy("entity_id", "period").agg(*flags)
             .withColumn("families", counted.cast("int")))
+
+
+def loss_ratio_by_quarter(plan: DataFrame) -> DataFrame:
+    """Claims over premiums per operator and quarter (NULL when premiums are 0)."""
+    ratio = F.col("claims").cast("double") / F.col("premiums").cast("double")
+    return plan.select("entity_id", "period", "premiums", "claims",
+                       F.when(F.col("premiums") != 0, ratio).alias("loss_ratio"))
+
+
+def net_result_change(statement: DataFrame) -> DataFrame:
+    """Each statement row with the operator's net result of the calendar
+    quarter before (when the statement has it) and the change between them.
+
+    The previous quarter is found by an equi-join on the computed label, so no
+    window has to gather an operator's quarters.
+    """
+    year, quarter = period_year("period"), period_quarter("period")
+    prev_label = F.when(quarter == 1, F.format_string("4T%d", year - 1)).otherwise(
+        F.format_string("%dT%d", quarter - 1, year))
+    current = statement.select("entity_id", "period", "net_result", prev_label.alias("previous_period"))
+    previous = statement.select("entity_id", F.col("period").alias("previous_period"),
+                                F.col("net_result").alias("previous_net_result"))
+    joined = current.join(previous, on=["entity_id", "previous_period"], how="left")
+    return joined.select("entity_id", "period", "net_result", "previous_period", "previous_net_result",
+                         (F.col("net_result") - F.col("previous_net_result")).cast(MONEY).alias("change"))

@@ -93,3 +93,18 @@ SELECT period, rank, entity_id, net_result FROM (
            CAST(row_number() OVER (PARTITION BY period ORDER BY net_result DESC, entity_id) AS INTEGER) AS rank
     FROM ({INCOME_STATEMENT_SQL})
 ) WHERE rank <= 10"""
+
+LOSS_RATIO_BY_QUARTER_SQL = f"""
+SELECT entity_id, period, premiums, claims,
+       CASE WHEN premiums <> 0 THEN CAST(claims AS DOUBLE) / CAST(premiums AS DOUBLE) END AS loss_ratio
+FROM ({PLAN_RESULT_SQL})"""
+
+NET_RESULT_CHANGE_SQL = f"""
+WITH st AS (SELECT entity_id, period, net_result,
+                   CAST(substr(period, 3, 4) AS INTEGER) AS y, CAST(substr(period, 1, 1) AS INTEGER) AS q
+            FROM ({INCOME_STATEMENT_SQL}))
+SELECT a.entity_id, a.period, a.net_result,
+       CASE WHEN a.q = 1 THEN '4T' || (a.y - 1) ELSE (a.q - 1) || 'T' || a.y END AS previous_period,
+       b.net_result AS previous_net_result, CAST(a.net_result - b.net_result AS DECIMAL(38,2)) AS change
+FROM st a LEFT JOIN st b ON a.entity_id = b.entity_id
+  AND b.period = CASE WHEN a.q = 1 THEN '4T' || (a.y - 1) ELSE (a.q - 1) || 'T' || a.y END"""
