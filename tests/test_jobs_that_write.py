@@ -166,3 +166,37 @@ def test_statement_job_reports_its_summary(spark, sf0001, scratch):
     moves = ledger.movements(read_table(spark, sf0001, "ledger_lines"), keep_unidentified=True)
     done = snapshot_runs.run_income_statement(spark, moves, scratch, dt.date(2025, 12, 31))
     assert done["rows"] == jobs.income_statement(spark, sf0001).count() and done["periods"] > 0
+
+
+def test_statement_from_archives_writes_status_snapshots_and_quarters(spark, sf001, scratch):
+    from quarterbook.plans import archive_jobs
+    archives = read_table(spark, sf001, "ledger_archives")
+    done = archive_jobs.run_statement_from_archives(spark, archives, scratch, dt.date(2025, 12, 31))
+    status = {r.status for r in spark.read.parquet(done["status"]).collect()}
+    assert {"ok", "unreadable", "bad_line", "no_csv"} <= status
+    assert sorted(os.listdir(f"{scratch}/snapshots")) == sorted(
+        [f"{d}_31_12_2025" for d in ("plan_result", "other_operating_result", "operating_adjustment",
+                                     "financial_equity_result", "taxes_profit_sharing", "income_statement")])
+    stored = spark.read.parquet(done["statement"])
+    direct = jobs.income_statement_from_archives(spark, sf001)
+    cols = direct.columns
+    assert stored.select(*cols).exceptAll(direct).count() == 0 and direct.exceptAll(stored.select(*cols)).count() == 0
+
+
+def test_enrichment_from_archives_writes_its_snapshot(spark, sf001, scratch):
+    from quarterbook.plans import archive_jobs
+    done = archive_jobs.run_enrichment_from_archives(spark, read_table(spark, sf001, "ledger_archives"),
+                                                     read_table(spark, sf001, "operators"), scratch,
+                                                     dt.date(2025, 6, 30))
+    assert done["rows"] == jobs.enriched_ledger_from_archives(spark, sf001).count()
+
+
+def test_operating_result_from_ledger_job(spark, sf001, odd, scratch):
+    from quarterbook.plans import archive_jobs
+    out = archive_jobs.run_operating_result_from_ledger(
+        spark, read_table(spark, sf001, "ledger_lines"), read_table(spark, sf001, "operators"), f"{scratch}/ok")
+    assert spark.read.parquet(out["summary"]).count() == jobs.operating_result_from_ledger(spark, sf001).count()
+    with pytest.raises(audit.AttributeConflict):
+        archive_jobs.run_operating_result_from_ledger(
+            spark, read_table(spark, odd, "ledger_lines"), read_table(spark, odd, "operators"), f"{scratch}/bad")
+    assert not os.path.exists(f"{scratch}/bad")
