@@ -16,9 +16,14 @@ from .families import FAMILIES, statement_accounts
 
 
 def premium_market_share(plan: DataFrame) -> DataFrame:
-    """Each operator's share of its quarter's total premiums (NULL when the total is 0)."""
-    totals = plan.groupBy("period").agg(F.sum("premiums").alias("_total"))
-    return (plan.join(totals, on="period", how="inner")
+    """Each operator's share of its quarter's total premiums (NULL when the total is 0).
+
+    The total is a window sum per quarter: a quarter of the indicator table
+    holds at most one row per operator, and the indicator table is computed
+    once.
+    """
+    total = F.sum("premiums").over(Window.partitionBy("period"))
+    return (plan.select("entity_id", "period", "premiums", total.alias("_total"))
             .select("entity_id", "period", "premiums",
                     F.when(F.col("_total") != 0, F.col("premiums").cast("double") / F.col("_total").cast("double"))
                     .alias("share")))
@@ -121,15 +126,18 @@ def net_result_change(statement: DataFrame) -> DataFrame:
     """Each statement row with the operator's net result of the calendar
     quarter before (when the statement has it) and the change between them.
 
-    The previous quarter is found by an equi-join on the computed label, so no
-    window has to gather an operator's quarters.
+    A lag over each operator's rows in date order: an operator has at most one
+    row per quarter of the look-back, so each window holds at most 20 rows,
+    and the statement is computed once.
     """
     year, quarter = period_year("period"), period_quarter("period")
-    prev_label = F.when(quarter == 1, F.format_string("4T%d", year - 1)).otherwise(
-        F.format_string("%dT%d", quarter - 1, year))
-    current = statement.select("entity_id", "period", "net_result", prev_label.alias("previous_period"))
-    previous = statement.select("entity_id", F.col("period").alias("previous_period"),
-                                F.col("net_result").alias("previous_net_result"))
-    joined = current.join(previous, on=["entity_id", "previous_period"], how="left")
-    return joined.select("entity_id", "period", "net_result", "previous_period", "previous_net_result",
-                         (F.col("net_result") - F.col("previous_net_result")).cast(MONEY).alias("change"))
+    keyed = statement.select("entity_id", "period", "net_result", year.alias("_y"), quarter.alias("_q"))
+    w = Window.partitionBy("entity_id").orderBy("_y", "_q")
+    prev_label = F.when(F.col("_q") == 1, F.format_string("4T%d", F.col("_y") - 1)).otherwise(
+        F.format_string("%dT%d", F.col("_q") - 1, F.col("_y")))
+    lagged = keyed.withColumns({"_lag_period": F.lag("period").over(w), "_lag_net": F.lag("net_result").over(w),
+                                "previous_period": prev_label})
+    previous = F.when(F.col("_lag_period") == F.col("previous_period"), F.col("_lag_net"))
+    return lagged.select("entity_id", "period", "net_result", "previous_period",
+                         previous.alias("previous_net_result"),
+                         (F.col("net_result") - previous).cast(MONEY).alias("change"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import AGE_BANDS, age_band
@@ -89,11 +89,12 @@ def exact_quantiles(stacked: DataFrame, probs: Sequence[float] = QUARTILES) -> D
     per ``column`` of a (column, value) table, as one row per column with a
     ``q<i>`` field per probability.
 
-    The values are range-partitioned on (column, value) and sorted within
-    partitions; the result is checkpointed so every consumer sees the same
-    partitions. Per-(column, partition) counts give each partition's rank
-    offset, a row's rank is that offset plus its position in the partition,
-    and only the rows at the floor and ceiling ranks are kept.
+    The values are range-partitioned on (column, value), sorted within
+    partitions, tagged with their partition and a position id, and
+    checkpointed so every read sees the same rows. The per-(column, partition)
+    counts - one row per partition and column, not data - give each
+    partition's rank offset; a needed rank then names one row exactly, and
+    only those rows (two per quantile) are read back.
     """
     spark = stacked.sparkSession
     ensure_checkpoint_dir(spark)
@@ -101,30 +102,42 @@ def exact_quantiles(stacked: DataFrame, probs: Sequence[float] = QUARTILES) -> D
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
     fixed = ordered.checkpoint(eager=True)
-    parts = fixed.groupBy("column", "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
-    # one row per (column, partition): a small table
-    w = Window.partitionBy("column").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("_off", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    totals = parts.groupBy("column").agg(F.sum("_c").alias("_n"))
-    targets = None
-    for i, p in enumerate(probs):
-        pos = (F.col("_n") - 1) * F.lit(p)
-        t = totals.select("column", F.lit(i).alias("_i"), F.floor(pos).cast("bigint").alias("_lo"),
-                          F.ceil(pos).cast("bigint").alias("_hi"), (pos - F.floor(pos)).alias("_frac"))
-        targets = t if targets is None else targets.unionByName(t)
-    wanted = (targets.select("column", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-              .distinct())
-    ranked = (fixed.join(F.broadcast(offsets.select("column", "_pid", "_off", "_m0")), on=["column", "_pid"])
-              .withColumn("_rank", F.col("_off") + F.col("_mid") - F.col("_m0")))
-    picked = ranked.join(F.broadcast(wanted), on=["column", "_rank"], how="inner").select("column", "_rank", "value")
-    lo = picked.select("column", F.col("_rank").alias("_lo"), F.col("value").alias("_vlo"))
-    hi = picked.select("column", F.col("_rank").alias("_hi"), F.col("value").alias("_vhi"))
-    values = (targets.join(lo, on=["column", "_lo"]).join(hi, on=["column", "_hi"])
-              .withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")))
-    return (values.groupBy("column")
-            .pivot("_i", list(range(len(probs))))
-            .agg(F.first("_q"))
-            .select("column", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))]))
+    parts = (fixed.groupBy("column", "_pid")
+             .agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0")).collect())
+    runs: dict[str, list] = {}
+    for row in sorted(parts, key=lambda r: (r["column"], r["_pid"])):
+        runs.setdefault(row["column"], []).append((row["_c"], row["_m0"]))
+
+    def row_id(column: str, rank: int) -> int:
+        offset = 0
+        for count, first in runs[column]:
+            if rank < offset + count:
+                return first + (rank - offset)
+            offset += count
+        raise IndexError(rank)
+
+    plan = {}
+    for column, chunks in runs.items():
+        n = sum(c for c, _ in chunks)
+        plan[column] = []
+        for p in probs:
+            pos = (n - 1) * p
+            lo = int(pos // 1)
+            hi = min(lo + 1, n - 1)
+            plan[column].append((row_id(column, lo), row_id(column, hi), pos - lo))
+    wanted = sorted({(c, i) for c, picks in plan.items() for lo, hi, _ in picks for i in (lo, hi)})
+    schema = "column string, " + ", ".join(f"q{i} double" for i in range(len(probs)))
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    keys = spark.createDataFrame(wanted, "column string, _mid bigint")
+    values = {(r["column"], r["_mid"]): r["value"]
+              for r in fixed.join(F.broadcast(keys), on=["column", "_mid"]).select("column", "_mid", "value")
+              .collect()}
+    rows = []
+    for column, picks in plan.items():
+        qs = [values[(column, lo)] + (values[(column, hi)] - values[(column, lo)]) * frac for lo, hi, frac in picks]
+        rows.append((column, *qs))
+    return spark.createDataFrame(rows, schema)
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False,

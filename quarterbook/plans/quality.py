@@ -8,7 +8,7 @@ into a quarantine table with a reason and the cleaned ledger of the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import account_code, blank_to_null, entity_id, lenient_amount_valid
@@ -68,36 +68,40 @@ def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
                          "vl_saldo_inicial", "vl_saldo_final", "copies")
 
 
-def _count_true(test):
-    return F.sum(F.when(test, 1).otherwise(0)).cast("bigint")
-
-
 def ledger_quality_by_member(lines: DataFrame) -> DataFrame:
     """Per (source_file, member): lines, repeated lines, lines failing each
     test, and late lines (landed after the earliest line of the same archive).
 
-    Three small aggregates joined on the member key: the per-line tests, the
-    full-row repeat groups, and counts per landing time (which is what the
-    earliest-landing comparison needs).
+    One chain over one scan: exact full-row groups (the repeat count needs
+    them) carry their multiplicity and are tested once per distinct line; they
+    are summed per (member, landing time), a small table on which each
+    archive's earliest landing is a window per archive; a last sum per member
+    gives the report.
     """
     keys = ["source_file", "member"]
-    c = line_checks(lines)
-    tests = lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("lines"),
-        _count_true(c["bad_id"]).alias("bad_id"),
-        _count_true(c["bad_account"]).alias("bad_account"),
-        _count_true(c["bad_opening"] | c["bad_closing"]).alias("bad_balance"))
-    repeats = (lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy(*keys).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("repeated")))
-    landings = lines.groupBy(*keys, "landed_at").agg(F.count(F.lit(1)).alias("_n"))
-    first_landing = landings.groupBy("source_file").agg(F.min("landed_at").alias("_first"))
-    late = (landings.join(first_landing, on="source_file", how="inner")
-            .groupBy(*keys).agg(F.sum(F.when(F.col("landed_at") > F.col("_first"), F.col("_n"))
-                                      .otherwise(0)).cast("bigint").alias("late")))
-    return (tests.join(repeats, on=keys, how="left").join(late, on=keys, how="left")
-            .select(*keys, "lines", F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated"),
-                    "bad_id", "bad_account", "bad_balance",
-                    F.coalesce("late", F.lit(0)).cast("bigint").alias("late")))
+    groups = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
+    c = line_checks(groups)
+    n = F.col("_n")
+
+    def weighted(test, weight=n):
+        return F.sum(F.when(test, weight).otherwise(0)).cast("bigint")
+
+    landings = groups.groupBy(*keys, "landed_at").agg(
+        F.sum(n).alias("lines"),
+        F.sum(n - 1).cast("bigint").alias("repeated"),
+        weighted(c["bad_id"]).alias("bad_id"),
+        weighted(c["bad_account"]).alias("bad_account"),
+        weighted(c["bad_opening"] | c["bad_closing"]).alias("bad_balance"))
+    # one row per (member, landing time): each archive's rows form a small window
+    first = F.min("landed_at").over(Window.partitionBy("source_file"))
+    marked = landings.withColumn("_late", F.col("landed_at") > first)
+    return marked.groupBy(*keys).agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("repeated").cast("bigint").alias("repeated"),
+        F.sum("bad_id").cast("bigint").alias("bad_id"),
+        F.sum("bad_account").cast("bigint").alias("bad_account"),
+        F.sum("bad_balance").cast("bigint").alias("bad_balance"),
+        weighted(F.col("_late"), F.col("lines")).alias("late"))
 
 
 def unregistered_operators(moves: DataFrame, operators: DataFrame) -> DataFrame:
