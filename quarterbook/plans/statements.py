@@ -13,14 +13,15 @@ The plan:
    most one row per period, and the result is at most 20 rows (five years of
    quarters), ranked newest first per family - so the window table that is
    broadcast is bounded by construction;
-2. one hash aggregate per (entity_id, period) of the look-back years holds a
-   conditional sum per statement account and a flag per family;
+2. a plain sum per (entity_id, period, account) of the look-back years, then
+   its pivot into one conditional sum per statement account and a flag per
+   family (a line of an account makes its account row exist);
 3. each aggregate row joins its period's window flags; a family's accounts are
    zeroed outside its window, rows without a family line inside a window are
    dropped, and the report lines are derived.
 
-The only wide shuffle moves pre-aggregated (entity, period) rows, so an
-operator holding a large share of the lines never lands whole in one task.
+The wide shuffles move pre-aggregated rows, so an operator holding a large
+share of the lines never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -67,6 +68,10 @@ def family_aggregate(moves: DataFrame, families: Sequence[Family] = FAMILIES,
     """Per (entity_id, period): summed movement of each family account (NULL when
     absent) and a flag per family.
 
+    Two levels: a plain sum per (entity_id, period, account) over every line -
+    small generated code, partial on the map side - then the pivot into one
+    column per account over that much smaller table.
+
     ``moves`` holds entity_id, account, movement, period, year, quarter.
     """
     accounts = [a for f in families for a in f.accounts]
@@ -74,9 +79,11 @@ def family_aggregate(moves: DataFrame, families: Sequence[Family] = FAMILIES,
     rows = moves.where(acct.isin(accounts))
     if year_range is not None:
         rows = rows.where(F.col("year").between(*year_range))
+    keys = ["entity_id", "period", "year", "quarter"]
+    per_account = rows.groupBy(*keys, "account").agg(F.sum("movement").alias("movement"))
     sums = [F.sum(F.when(acct == a, F.col("movement"))).alias(account_column(a)) for a in accounts]
     flags = [F.max(acct.isin(list(f.accounts))).alias(_has(f)) for f in families]
-    return rows.groupBy("entity_id", "period", "year", "quarter").agg(*sums, *flags)
+    return per_account.groupBy(*keys).agg(*sums, *flags)
 
 
 def latest_periods(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_of=None,
