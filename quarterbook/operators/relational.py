@@ -51,10 +51,13 @@ def canonicalize_columns(df: DataFrame, rules: Sequence[tuple[str, str]]) -> Dat
     return df.toDF(*names)
 
 
-def require_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Schema contract: raise with the sorted missing column names."""
+def require_columns(df: DataFrame, cols: Iterable[str], on_missing: str = "raise") -> DataFrame | None:
+    """Schema contract: with ``on_missing='raise'`` fail with the sorted missing
+    column names; with ``'skip'`` return None so the caller leaves the input out."""
     missing = sorted(set(cols) - set(df.columns))
     if missing:
+        if on_missing == "skip":
+            return None
         raise ValueError(f"missing required columns: {missing}")
     return df
 
@@ -120,6 +123,30 @@ def derive_lines(df: DataFrame, formulas: Sequence[tuple[str, Mapping[str, int]]
     return df.select(*[new_cols[c].alias(c) if c in new_cols else F.col(c) for c in output])
 
 
+def cast_entity_id(df: DataFrame, col: str = "entity_id", drop: bool = True) -> DataFrame:
+    """Cast an id column to a nullable bigint (through a decimal, so '311.0'
+    reads as 311 and '7.5' as NULL); with ``drop`` rows whose id fails are removed."""
+    text = F.col(col).cast("string")
+    number = text.try_cast("decimal(38,6)")
+    out = df.withColumn(col, F.when(number == F.floor(number), number).try_cast("bigint"))
+    return out.where(F.col(col).isNotNull()) if drop else out
+
+
+def bucketize(df: DataFrame, col: str, edges: Sequence[float], labels: Sequence[str],
+              out: str = "band") -> DataFrame:
+    """Right-closed bands (edges[i], edges[i+1]] named by ``labels``, with the
+    band's 1-based order in ``<out>_order``; values outside every band get NULL."""
+    value = F.col(col)
+    order = None
+    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]), start=1):
+        cond = (value > lo) & (value <= hi)
+        order = F.when(cond, F.lit(i)) if order is None else order.when(cond, F.lit(i))
+    label = None
+    for i, name in enumerate(labels, start=1):
+        label = F.when(order == i, F.lit(name)) if label is None else label.when(order == i, F.lit(name))
+    return df.withColumns({out: label, f"{out}_order": order.cast("int")})
+
+
 def filter_years(df: DataFrame, years: Sequence[int], col: str = "year") -> DataFrame:
     """Keep all four quarters of the listed years (prunes year partitions)."""
     return df.where(F.col(col).isin(list(years)))
@@ -304,6 +331,25 @@ def run_summary(df: DataFrame, key: str = "entity_id", period: str = "period") -
                   F.count_distinct(F.col(period)).alias("periods"))
 
 
+def sort_chronological(df: DataFrame, period: str = "period", key: str = "entity_id",
+                       descending: bool = False) -> DataFrame:
+    """Order by the quarter's date (unreadable labels last), then the label
+    text and the key - a global sort, range-partitioned by Spark."""
+    from ..functions import parse_period
+    year, quarter = parse_period(period)
+    if descending:
+        order = [year.desc(), quarter.desc(), F.col(period).desc(), F.col(key).asc_nulls_last()]
+    else:
+        order = [year.asc(), quarter.asc(), F.col(period).asc(), F.col(key).asc_nulls_last()]
+    return df.orderBy(*order)
+
+
+def sort_within_period(df: DataFrame, period: str = "period", key: str = "entity_id") -> DataFrame:
+    """Order each partition by quarter and then key (NULL keys last), without a
+    shuffle - the order a per-quarter writer keeps in every file."""
+    return df.sortWithinPartitions(F.col(period), F.col(key).asc_nulls_last())
+
+
 def union_all(frames: Sequence[DataFrame], schema: T.StructType | None = None) -> DataFrame:
     """Bag union by column name; missing columns become NULL. An empty list needs
     a schema and gives an empty table."""

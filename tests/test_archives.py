@@ -145,3 +145,21 @@ def test_binary_file_source_reads_landed_archives(spark, scratch):
     files = archives.read_archive_files(spark, scratch)
     rows = archives.scan_ledger_archives(files).collect()
     assert len(rows) == 1 and rows[0].period == "1T2024"
+
+
+def test_registry_csv_is_read_latin1_with_canonical_headers(spark, scratch):
+    from quarterbook.sources.registry import as_operators, scan_registry
+    # a made-up registry file in the published layout
+    text = ('Registro_ANS;CNPJ;Razao_Social;Nome_Fantasia;Modalidade;Cidade\r\n'
+            '300001;00000000000191;"OPERADORA ALFA";"Alfa Saúde";"Medicina de Grupo";"São Paulo"\r\n'
+            '300002;00000000000272;"OPERADORA ""BETA""";;"Autogestão";Recife\r\n'
+            'n/d;00000000000353;"SEM REGISTRO";"X";"Y";Z\r\n')
+    with open(f"{scratch}/cadop.csv", "wb") as handle:
+        handle.write(text.encode("latin-1"))
+    reg = scan_registry(spark, f"{scratch}/cadop.csv")
+    assert reg.columns == ["REGISTRO_OPERADORA", "CNPJ", "Razao_Social", "Nome_Fantasia", "Modalidade", "Cidade"]
+    rows = {r.REGISTRO_OPERADORA: r for r in reg.collect()}
+    assert rows[300001].Nome_Fantasia == "Alfa Saúde" and rows[300001].Cidade == "São Paulo"
+    assert rows[300002].Razao_Social == 'OPERADORA "BETA"' and rows[300002].Nome_Fantasia is None
+    assert None in rows
+    assert as_operators(reg).columns == ["registro_operadora", "nome_fantasia", "modalidade"]

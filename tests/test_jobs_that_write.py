@@ -200,3 +200,16 @@ def test_operating_result_from_ledger_job(spark, sf001, odd, scratch):
         archive_jobs.run_operating_result_from_ledger(
             spark, read_table(spark, odd, "ledger_lines"), read_table(spark, odd, "operators"), f"{scratch}/bad")
     assert not os.path.exists(f"{scratch}/bad")
+
+
+def test_sorts_and_id_casts(spark):
+    from quarterbook.operators.relational import cast_entity_id, require_columns, sort_chronological
+    df = spark.createDataFrame([("2", "1T2024"), ("1", "4T2023"), ("3", "5T2023"), ("1", "1T24")],
+                               "entity_id string, period string")
+    order = [(r.entity_id, r.period) for r in sort_chronological(df).collect()]
+    # '1T24' and '1T2024' are the same quarter; the label text breaks the tie
+    assert order == [("1", "4T2023"), ("2", "1T2024"), ("1", "1T24"), ("3", "5T2023")]
+    ids = spark.createDataFrame([("311.0",), ("7.5",), ("x",), ("12",)], "entity_id string")
+    assert sorted(r.entity_id for r in cast_entity_id(ids).collect()) == [12, 311]
+    assert cast_entity_id(ids, drop=False).count() == 4
+    assert require_columns(ids, ["entity_id", "other"], on_missing="skip") is None

@@ -110,3 +110,11 @@ def test_null_cpf_rows_form_one_group(spark):
     people = spark.createDataFrame([(9, None, 1.0, None, 1.0, 0), (3, None, 2.0, None, 1.0, 0)], SCHEMA)
     rows = dedup_first(people, "cpf", "linha").where(F.col("cpf").isNull()).collect()
     assert [r.linha for r in rows] == [3]
+
+
+def test_bucketize_is_right_closed(spark):
+    from quarterbook.operators.relational import bucketize
+    df = spark.createDataFrame([(v,) for v in (0.0, 1.0, 30.0, 30.5, 50.0, 100.0, 100.5)], "age double")
+    out = bucketize(df, "age", [0, 30, 50, 100], ["<30", "30-50", ">50"]).orderBy("age").collect()
+    assert [(r.band, r.band_order) for r in out] == [(None, None), ("<30", 1), ("<30", 1), ("30-50", 2),
+                                                     ("30-50", 2), (">50", 3), (None, None)]
