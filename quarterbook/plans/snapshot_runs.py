@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.relational import run_summary
 from ..sources.snapshots import load_latest_snapshot, write_by_period, write_snapshot
 from .families import FAMILIES, STATEMENT_MEASURES, Family
-from .statements import consolidate_indicators, family_result, income_statement
+from .statements import (consolidate_indicators, family_from_windowed, family_result, income_statement,
+                         windowed_families)
 
 
 def run_family(spark: SparkSession, moves: DataFrame, family: Family, out_root: str, as_of: dt.date) -> dict:
@@ -29,7 +30,17 @@ def run_family(spark: SparkSession, moves: DataFrame, family: Family, out_root:
 
 
 def run_all_families(spark: SparkSession, moves: DataFrame, out_root: str, as_of: dt.date) -> dict:
-    return {f.dataset: run_family(spark, moves, f, out_root, as_of) for f in FAMILIES}
+    """The five dated family snapshots from one pass: the windowed aggregate of
+    all families is stored once under ``<out>/_windowed`` and each family's
+    table is cut from it, so the ledger is read once, not once per family."""
+    staged = f"{out_root}/_windowed_{as_of.strftime('%d_%m_%Y')}"
+    windowed_families(moves, as_of).write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
+    done = {}
+    for f in FAMILIES:
+        path = write_snapshot(family_from_windowed(rows, f), out_root, f.dataset, as_of)
+        done[f.dataset] = {"path": path, **run_summary(spark.read.parquet(path)).collect()[0].asDict()}
+    return done
 
 
 def consolidate_snapshots(spark: SparkSession, snapshot_root: str,

@@ -127,6 +127,20 @@ def _windowed(moves: DataFrame, families: Sequence[Family], as_of, n: int) -> Da
     return joined.where(keep).withColumns(masked)
 
 
+def windowed_families(moves: DataFrame, as_of=None, n: int = WINDOW_QUARTERS,
+                      families: Sequence[Family] = FAMILIES) -> DataFrame:
+    """Every (entity_id, period) row of any family with all account sums (zero
+    outside the family's window) and the family flags, so each family's table
+    can be cut from one stored aggregate."""
+    return _windowed(moves, families, as_of, n)
+
+
+def family_from_windowed(rows: DataFrame, family: Family) -> DataFrame:
+    """One family's indicator table from the rows of ``windowed_families``."""
+    mine = rows.where(F.col(_in(family)) & F.col(_has(family)))
+    return derive_lines(mine, family.formulas, family.columns)
+
+
 def family_result(moves: DataFrame, family: Family, as_of=None, n: int = WINDOW_QUARTERS) -> DataFrame:
     """One family's indicator table: entity_id, period and the family's lines,
     over the family's own window."""

@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings that suit the jobs at any scale: AQE re-plans shuffles at run time,
 # coalesces small partitions and splits skewed ones; the session time zone is
-# pinned so timestamp_ntz columns never shift.
+# pinned so timestamp_ntz columns never shift; Arrow batches to Python are cut
+# by size as well as by rows, so a batch of archives holds at most about one
+# large archive.
 RECOMMENDED_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

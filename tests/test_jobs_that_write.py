@@ -174,7 +174,7 @@ def test_statement_from_archives_writes_status_snapshots_and_quarters(spark, sf0
     done = archive_jobs.run_statement_from_archives(spark, archives, scratch, dt.date(2025, 12, 31))
     status = {r.status for r in spark.read.parquet(done["status"]).collect()}
     assert {"ok", "unreadable", "bad_line", "no_csv"} <= status
-    assert sorted(os.listdir(f"{scratch}/snapshots")) == sorted(
+    assert sorted(n for n in os.listdir(f"{scratch}/snapshots") if not n.startswith("_")) == sorted(
         [f"{d}_31_12_2025" for d in ("plan_result", "other_operating_result", "operating_adjustment",
                                      "financial_equity_result", "taxes_profit_sharing", "income_statement")])
     stored = spark.read.parquet(done["statement"])
