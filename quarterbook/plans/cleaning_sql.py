@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the cleaning rules applied to distinct values."""
+"""DuckDB SQL stating the results of the cleaning rules applied to distinct values."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the enrichment, the attribute audit and the
+"""DuckDB SQL stating the results of the enrichment, the attribute audit and the
 operating result."""
 
 from __future__ import annotations

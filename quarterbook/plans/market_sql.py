@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the market views and the cleaned-ledger views."""
+"""DuckDB SQL stating the results of the market views and the cleaned-ledger views."""
 
 from __future__ import annotations
 

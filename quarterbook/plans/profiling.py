@@ -89,7 +89,7 @@ def exact_quantiles(stacked: DataFrame, probs: Sequence[float] = QUARTILES) -> D
     per ``column`` of a (column, value) table, as one row per column with a
     ``q<i>`` field per probability.
 
-    The values are range-partitioned on (column, value), sorted within
+    The values are range-partitioned on (column, value, row id), sorted within
     partitions, tagged with their partition and a position id, and
     checkpointed so every read sees the same rows. The per-(column, partition)
     counts - one row per partition and column, not data - give each
@@ -98,7 +98,11 @@ def exact_quantiles(stacked: DataFrame, probs: Sequence[float] = QUARTILES) -> D
     """
     spark = stacked.sparkSession
     ensure_checkpoint_dir(spark)
-    ordered = (stacked.repartitionByRange("column", "value").sortWithinPartitions("column", "value")
+    # a row id taken before the shuffle breaks ties, so the range bounds can
+    # split a run of one value that holds a large share of the rows
+    tagged = stacked.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = (tagged.repartitionByRange("column", "value", "_tie")
+               .sortWithinPartitions("column", "value", "_tie")
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
     fixed = ordered.checkpoint(eager=True)

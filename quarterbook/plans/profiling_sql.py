@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the people profile."""
+"""DuckDB SQL stating the results of the people profile."""
 
 from __future__ import annotations
 

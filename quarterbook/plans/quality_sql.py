@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality jobs."""
+"""DuckDB SQL stating the results of the data-quality jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference SQL of the jobs.
+"""SQL fragments (DuckDB dialect) shared by the SQL statements of the jobs.
 
 They restate the cleaning rules in SQL so that tests can compare each Spark
 job with an independent statement of what it computes.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the statement jobs, used by the tests.
+"""DuckDB SQL stating the results of the statement jobs, used by the tests.
 
 The SQL runs over views named after the tables (``ledger_lines``, ...). It
 computes each family as its own pivot over its own window and joins the five

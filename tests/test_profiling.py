@@ -118,3 +118,17 @@ def test_bucketize_is_right_closed(spark):
     out = bucketize(df, "age", [0, 30, 50, 100], ["<30", "30-50", ">50"]).orderBy("age").collect()
     assert [(r.band, r.band_order) for r in out] == [(None, None), ("<30", 1), ("<30", 1), ("30-50", 2),
                                                      ("30-50", 2), (">50", 3), (None, None)]
+
+
+def test_exact_quantiles_spread_a_hot_value(spark):
+    # a third of the values are one number; the others are spread
+    vals = [42.0] * 3000 + [float(i) for i in range(6000)]
+    stacked = spark.createDataFrame([("x", v) for v in vals], "column string, value double").repartition(8)
+    row = profiling.exact_quantiles(stacked).collect()[0]
+    s = sorted(vals)
+    want = []
+    for p in profiling.QUARTILES:
+        pos = (len(s) - 1) * p
+        lo = int(pos)
+        want.append(s[lo] + (s[min(lo + 1, len(s) - 1)] - s[lo]) * (pos - lo))
+    assert (row.q0, row.q1, row.q2) == tuple(want)
