@@ -18,7 +18,7 @@ from .plans import audit, cleaning, enrichment, market, operating, profiling, qu
 from .plans.families import (ENRICHMENT_YEARS, FAMILIES, FINANCIAL_EQUITY, OPERATING_ADJUSTMENT,
                              OTHER_OPERATING, PLAN_RESULT, STATEMENT_HEADLINE, TAXES_PROFIT_SHARING)
 from .plans import snapshot_runs
-from .session import run_dir
+from .session import ensure_checkpoint_dir, run_dir
 from .sources import archives, ledger, snapshots
 from .sources.ledger import movements
 from .sources.tables import read_table
@@ -92,9 +92,15 @@ def canonicalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def income_statement_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archives -> raw lines -> cleaned movements -> windowed statement."""
-    lines = archives.as_ledger_lines(archives.scan_ledger_archives(_archives(spark, tables_dir)))
-    return statements.income_statement(movements(lines, keep_unidentified=True),
+    """Archives -> raw lines -> cleaned movements -> windowed statement.
+
+    The statement reads its lines twice (the narrow window pass and the
+    aggregate), so the parsed lines are checkpointed into the shared folder
+    first: every archive is unzipped once.
+    """
+    ensure_checkpoint_dir(spark)
+    lines = archives.scan_ledger_archives(_archives(spark, tables_dir)).checkpoint(eager=True)
+    return statements.income_statement(movements(archives.as_ledger_lines(lines), keep_unidentified=True),
                                        measures=STATEMENT_HEADLINE)
 
 
