@@ -434,3 +434,8 @@ def loss_ratio_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_result_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each operator's net result against its previous calendar quarter."""
     return market.net_result_change(income_statement(spark, tables_dir))
+
+
+def loss_ratio_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market loss ratio per registry modality and quarter."""
+    return market.loss_ratio_by_modality(plan_result(spark, tables_dir), read_table(spark, tables_dir, "operators"))

@@ -141,3 +141,18 @@ def net_result_change(statement: DataFrame) -> DataFrame:
     return lagged.select("entity_id", "period", "net_result", "previous_period",
                          previous.alias("previous_net_result"),
                          (F.col("net_result") - previous).cast(MONEY).alias("change"))
+
+
+def loss_ratio_by_modality(plan: DataFrame, operators: DataFrame) -> DataFrame:
+    """Market loss ratio per registry modality and quarter: summed claims over
+    summed premiums of the operators of that modality ('UNKNOWN' for operators
+    without a registered modality), NULL when the premiums sum to 0."""
+    mods = registry_modality(operators)
+    joined = plan.join(mods, on="entity_id", how="left").withColumn(
+        "modality", F.coalesce(F.col("modality"), F.lit("UNKNOWN")))
+    sums = joined.groupBy("modality", "period").agg(
+        F.count(F.lit(1)).alias("operators"),
+        F.sum("premiums").cast(MONEY).alias("premiums"),
+        F.sum("claims").cast(MONEY).alias("claims"))
+    ratio = F.col("claims").cast("double") / F.col("premiums").cast("double")
+    return sums.withColumn("loss_ratio", F.when(F.col("premiums") != 0, ratio))

@@ -108,3 +108,15 @@ SELECT a.entity_id, a.period, a.net_result,
        b.net_result AS previous_net_result, CAST(a.net_result - b.net_result AS DECIMAL(38,2)) AS change
 FROM st a LEFT JOIN st b ON a.entity_id = b.entity_id
   AND b.period = CASE WHEN a.q = 1 THEN '4T' || (a.y - 1) ELSE (a.q - 1) || 'T' || a.y END"""
+
+LOSS_RATIO_BY_MODALITY_SQL = f"""
+WITH p AS ({PLAN_RESULT_SQL}),
+mods AS (SELECT registro_operadora AS entity_id, min({blank_null('modalidade')}) AS modality
+         FROM operators WHERE registro_operadora IS NOT NULL GROUP BY registro_operadora),
+s AS (
+    SELECT coalesce(m.modality, 'UNKNOWN') AS modality, p.period, count(*) AS operators,
+           CAST(sum(premiums) AS DECIMAL(38,2)) AS premiums, CAST(sum(claims) AS DECIMAL(38,2)) AS claims
+    FROM p LEFT JOIN mods m USING (entity_id)
+    GROUP BY coalesce(m.modality, 'UNKNOWN'), p.period
+)
+SELECT *, CASE WHEN premiums <> 0 THEN CAST(claims AS DOUBLE) / CAST(premiums AS DOUBLE) END AS loss_ratio FROM s"""
