@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 # coalesces small partitions and splits skewed ones; the session time zone is
 # pinned so timestamp_ntz columns never shift; Arrow batches to Python are cut
 # by size as well as by rows, so a batch of archives holds at most about one
-# large archive.
+# large archive; streaming state lives in RocksDB, off the JVM heap, since the
+# running totals keep one row per (operator, quarter, account) forever.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
