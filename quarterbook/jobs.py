@@ -268,8 +268,7 @@ def distinct_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First non-NULL stripped trade name and modality per operator and quarter,
     in sheet order."""
-    sheet = _sheet(spark, tables_dir).withColumn("_row", F.monotonically_increasing_id())
-    moves = operating.sheet_movements(sheet).withColumn("_row", F.monotonically_increasing_id())
+    moves = operating.sheet_movements(_sheet(spark, tables_dir)).withColumn("_row", F.monotonically_increasing_id())
     return relational.first_attributes(moves, ["entity_id", "period"], ["trade_name", "modality"], F.col("_row"))
 
 

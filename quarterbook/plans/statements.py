@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import MONEY
-from ..operators.relational import account_column, derive_lines
+from ..operators.relational import account_column, derive_lines, join_indicators
 from .families import (FAMILIES, LOOKBACK_YEARS, STATEMENT_FORMULAS, STATEMENT_MEASURES,
                        WINDOW_QUARTERS, Family)
 
@@ -168,10 +168,8 @@ def consolidate_indicators(frames: dict, measures: Sequence[str] = STATEMENT_MEA
     its family's output, so distinct names never clash in the join.
     """
     keys = ["entity_id", "period"]
-    result = None
-    for f in FAMILIES:
-        part = frames[f.dataset].select(*keys, *f.output)
-        result = part if result is None else result.join(part, on=keys, how="full")
+    parts = [frames[f.dataset].select(*keys, *f.output) for f in FAMILIES]
+    result = join_indicators(parts, keys, [f"_{f.key}" for f in FAMILIES])
     zero = F.lit(0).cast(MONEY)
     filled = result.withColumns({c: F.coalesce(F.col(c), zero).cast(MONEY)
                                  for f in FAMILIES for c in f.output})
