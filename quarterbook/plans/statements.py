@@ -11,8 +11,8 @@ The plan:
 1. a narrow pass over (period, account) finds, per period of the look-back,
    whether any line of each family exists; each task pre-aggregates to at
    most one row per period, and the result is at most 20 rows (five years of
-   quarters), ranked newest first per family - so the window table that is
-   broadcast is bounded by construction;
+   quarters), ranked newest first per family in one running count each - so
+   the window table that is broadcast is bounded by construction;
 2. a plain sum per (entity_id, period, account) of the look-back years, then
    its pivot into one conditional sum per statement account and a flag per
    family (a line of an account makes its account row exist);
@@ -86,6 +86,35 @@ def family_aggregate(moves: DataFrame, families: Sequence[Family] = FAMILIES,
     return per_account.groupBy(*keys).agg(*sums, *flags)
 
 
+def _rank(f: Family) -> str:
+    return f"_rank_{f.key}"
+
+
+def window_flags(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_of=None,
+                 n: int = WINDOW_QUARTERS, years: int = LOOKBACK_YEARS) -> DataFrame:
+    """One row per quarter of the look-back that holds a line of any family
+    account (whatever the line's id or amounts): per family, whether it holds
+    one, its recency among the family's quarters, and whether that is within
+    the newest n.
+
+    The table has at most 4 x ``years`` rows, so after a map-side-combined
+    aggregate it is ranked in a single partition with one running count per
+    family, all over the same ordering.
+    """
+    first_year, last_year = _look_back(as_of, years)
+    accounts = [a for f in families for a in f.accounts]
+    acct = F.col("account")
+    per_period = (moves.where(acct.isin(accounts) & F.col("year").between(first_year, last_year))
+                  .groupBy("period", "year", "quarter")
+                  .agg(*[F.max(acct.isin(list(f.accounts))).alias(_has(f)) for f in families]))
+    newest_first = (Window.orderBy(F.col("year").desc(), F.col("quarter").desc())
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = per_period.select(
+        "period", "year", "quarter", *[_has(f) for f in families],
+        *[F.sum(F.when(F.col(_has(f)), 1).otherwise(0)).over(newest_first).alias(_rank(f)) for f in families])
+    return ranked.withColumns({_in(f): F.col(_has(f)) & (F.col(_rank(f)) <= n) for f in families})
+
+
 def latest_periods(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_of=None,
                    n: int = WINDOW_QUARTERS, years: int = LOOKBACK_YEARS) -> DataFrame:
     """For each family, the newest n quarters of the look-back (the as_of year
@@ -94,28 +123,22 @@ def latest_periods(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_o
 
     Returns family, period, year, quarter, recency (1 is the newest).
     """
-    first_year, last_year = _look_back(as_of, years)
-    accounts = [a for f in families for a in f.accounts]
-    acct = F.col("account")
-    per_period = (moves.where(acct.isin(accounts) & F.col("year").between(first_year, last_year))
-                  .groupBy("period", "year", "quarter")
-                  .agg(*[F.max(acct.isin(list(f.accounts))).alias(f.key) for f in families]))
-    stacked = (per_period.unpivot(["period", "year", "quarter"], [f.key for f in families],
-                                  "family", "present")
-               .where(F.col("present")))
-    w = Window.partitionBy("family").orderBy(F.col("year").desc(), F.col("quarter").desc())
-    return (stacked.withColumn("recency", F.row_number().over(w))
-            .where(F.col("recency") <= n)
-            .select("family", "period", F.col("year").cast("int"), F.col("quarter").cast("int"),
-                    F.col("recency").cast("int")))
+    flags = window_flags(moves, families, as_of, n, years)
+    parts = [flags.where(F.col(_in(f))).select(F.lit(f.key).alias("family"), "period",
+                                                F.col("year").cast("int"), F.col("quarter").cast("int"),
+                                                F.col(_rank(f)).cast("int").alias("recency"))
+             for f in families]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _windowed(moves: DataFrame, families: Sequence[Family], as_of, n: int) -> DataFrame:
-    windows = latest_periods(moves, families, as_of, n)
-    wide = windows.groupBy("period").agg(
-        *[F.max(F.col("family") == f.key).alias(_in(f)) for f in families])
+    flags = window_flags(moves, families, as_of, n).select("period", *[_in(f) for f in families])
     agg = family_aggregate(moves.where(F.col("entity_id").isNotNull()), families, _look_back(as_of))
-    joined = agg.join(F.broadcast(wide), on="period", how="inner")
+    # at most 20 rows (five years of quarters): a broadcast bounded by construction
+    joined = agg.join(F.broadcast(flags), on="period", how="inner")
     keep: Column = F.lit(False)
     for f in families:
         keep = keep | (F.col(_in(f)) & F.col(_has(f)))

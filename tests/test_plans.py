@@ -41,7 +41,7 @@ def test_long_descriptions_are_never_read(spark, sf001, name):
 
 def test_statement_pre_aggregates_before_its_shuffle(spark, sf001):
     plan = _plan(jobs.income_statement(spark, sf001))
-    assert "partial_sum" in plan and "WindowGroupLimit" in plan and "BroadcastHashJoin" in plan
+    assert "partial_sum" in plan and "partial_max" in plan and "BroadcastHashJoin" in plan
 
 
 def test_small_registry_is_broadcast(spark, sf001):
