@@ -124,14 +124,13 @@ def latest_periods(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_o
     Returns family, period, year, quarter, recency (1 is the newest).
     """
     flags = window_flags(moves, families, as_of, n, years)
-    parts = [flags.where(F.col(_in(f))).select(F.lit(f.key).alias("family"), "period",
-                                                F.col("year").cast("int"), F.col("quarter").cast("int"),
-                                                F.col(_rank(f)).cast("int").alias("recency"))
-             for f in families]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    per_family = F.explode(F.array(*[
+        F.struct(F.lit(f.key).alias("family"), F.col(_in(f)).alias("chosen"), F.col(_rank(f)).alias("recency"))
+        for f in families])).alias("w")
+    return (flags.select("period", "year", "quarter", per_family)
+            .where(F.col("w.chosen"))
+            .select(F.col("w.family").alias("family"), "period", F.col("year").cast("int"),
+                    F.col("quarter").cast("int"), F.col("w.recency").cast("int").alias("recency")))
 
 
 def _windowed(moves: DataFrame, families: Sequence[Family], as_of, n: int) -> DataFrame:
