@@ -438,3 +438,14 @@ def net_result_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loss_ratio_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market loss ratio per registry modality and quarter."""
     return market.loss_ratio_by_modality(plan_result(spark, tables_dir), read_table(spark, tables_dir, "operators"))
+
+
+def statement_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operator-quarters whose net result is far from the operator's own median."""
+    return market.statement_outliers(income_statement(spark, tables_dir))
+
+
+def archive_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per quarter and member in the landed archives against the ledger table."""
+    return market.archive_line_reconciliation(archives.scan_ledger_archives(_archives(spark, tables_dir)),
+                                              _lines(spark, tables_dir))

@@ -156,3 +156,35 @@ def loss_ratio_by_modality(plan: DataFrame, operators: DataFrame) -> DataFrame:
         F.sum("claims").cast(MONEY).alias("claims"))
     ratio = F.col("claims").cast("double") / F.col("premiums").cast("double")
     return sums.withColumn("loss_ratio", F.when(F.col("premiums") != 0, ratio))
+
+
+def statement_outliers(statement: DataFrame, k: float = 3.0) -> DataFrame:
+    """Operator-quarters whose net result lies more than k median absolute
+    deviations from the operator's own median net result.
+
+    Both medians are exact per operator; an operator has at most one row per
+    quarter of the look-back (20), so each group is bounded. Operators whose
+    deviation is 0 are never flagged.
+    """
+    net = F.col("net_result").cast("double")
+    medians = statement.groupBy("entity_id").agg(F.median(net).alias("median_net"))
+    with_median = statement.join(medians, on="entity_id", how="inner").withColumn(
+        "_dev", F.abs(net - F.col("median_net")))
+    spread = with_median.groupBy("entity_id").agg(F.median("_dev").alias("mad"))
+    scored = with_median.join(spread, on="entity_id", how="inner").withColumn(
+        "score", F.when(F.col("mad") > 0, F.col("_dev") / F.col("mad")))
+    return (scored.where(F.col("score") > k)
+            .select("entity_id", "period", "net_result", "median_net", "mad", "score"))
+
+
+def archive_line_reconciliation(archive_lines: DataFrame, ledger_lines: DataFrame) -> DataFrame:
+    """Lines per (period, member) in the landed archives against the ledger
+    table: both counts (0 when a side has none) and their difference."""
+    a = archive_lines.groupBy("period", "member").agg(F.count(F.lit(1)).alias("archive_lines"))
+    b = ledger_lines.groupBy("period", "member").agg(F.count(F.lit(1)).alias("ledger_lines"))
+    joined = a.join(b, on=["period", "member"], how="full")
+    return joined.select("period", "member",
+                         F.coalesce("archive_lines", F.lit(0)).cast("bigint").alias("archive_lines"),
+                         F.coalesce("ledger_lines", F.lit(0)).cast("bigint").alias("ledger_lines"),
+                         (F.coalesce("archive_lines", F.lit(0)) - F.coalesce("ledger_lines", F.lit(0)))
+                         .cast("bigint").alias("difference"))

@@ -120,3 +120,14 @@ s AS (
     GROUP BY coalesce(m.modality, 'UNKNOWN'), p.period
 )
 SELECT *, CASE WHEN premiums <> 0 THEN CAST(claims AS DOUBLE) / CAST(premiums AS DOUBLE) END AS loss_ratio FROM s"""
+
+STATEMENT_OUTLIERS_SQL = f"""
+WITH st AS ({INCOME_STATEMENT_SQL}),
+m AS (SELECT entity_id, median(CAST(net_result AS DOUBLE)) AS median_net FROM st GROUP BY entity_id),
+d AS (SELECT st.entity_id, st.period, st.net_result, m.median_net,
+             abs(CAST(st.net_result AS DOUBLE) - m.median_net) AS dev
+      FROM st JOIN m USING (entity_id)),
+s AS (SELECT entity_id, median(dev) AS mad FROM d GROUP BY entity_id)
+SELECT d.entity_id, d.period, d.net_result, d.median_net, s.mad, d.dev / s.mad AS score
+FROM d JOIN s USING (entity_id)
+WHERE s.mad > 0 AND d.dev / s.mad > 3.0"""

@@ -163,3 +163,14 @@ def test_registry_csv_is_read_latin1_with_canonical_headers(spark, scratch):
     assert rows[300002].Razao_Social == 'OPERADORA "BETA"' and rows[300002].Nome_Fantasia is None
     assert None in rows
     assert as_operators(reg).columns == ["registro_operadora", "nome_fantasia", "modalidade"]
+
+
+def test_reconciliation_counts_every_line_of_both_sides(spark, sf001):
+    from quarterbook import jobs
+    from quarterbook.sources.tables import read_table
+    rec = jobs.archive_line_reconciliation(spark, sf001)
+    sums = rec.agg(F.sum("archive_lines").alias("a"), F.sum("ledger_lines").alias("l"),
+                   F.sum("difference").alias("d")).collect()[0]
+    assert sums.a == jobs.scan_ledger_archives(spark, sf001).count()
+    assert sums.l == read_table(spark, sf001, "ledger_lines").count()
+    assert sums.d == sums.a - sums.l
