@@ -72,3 +72,10 @@ def snapshot_date(path) -> Column:
 def date_stamp(date) -> Column:
     """A date as the dd_mm_yyyy stamp used in snapshot names."""
     return F.date_format(_col(date), "dd_MM_yyyy")
+
+
+def period_labels(years) -> list[str]:
+    """Every '<q>T<yyyy>' label of the given years. A filter on these labels is
+    the same as a filter on the year read from a well-formed label, but it
+    applies to the stored column, so it reaches the Parquet scan."""
+    return [f"{q}T{y}" for y in years for q in (1, 2, 3, 4)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions import period_year
+from .functions import period_labels, period_year
 from .operators import relational
 from .plans import audit, cleaning, enrichment, market, operating, profiling, quality, statements
 from .plans.families import (ENRICHMENT_YEARS, FAMILIES, FINANCIAL_EQUITY, OPERATING_ADJUSTMENT,
@@ -216,7 +216,7 @@ def filter_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of every quarter of 2023, 2024 and 2025."""
-    lines = _lines(spark, tables_dir)
+    lines = _lines(spark, tables_dir).where(F.col("period").isin(period_labels(ENRICHMENT_YEARS)))
     return (relational.filter_years(lines.withColumn("_year", period_year("period")), ENRICHMENT_YEARS, "_year")
             .select("source_file", "member", "period", "reg_ans", "cd_conta_contabil", "vl_saldo_inicial",
                     "vl_saldo_final"))

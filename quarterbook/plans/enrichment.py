@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import MONEY, period_year, strict_amount, strip, whole_number_id
+from ..functions import MONEY, period_labels, period_year, strict_amount, strip, whole_number_id
 from ..operators.relational import canonicalize_columns, join_registry
 from ..sources.snapshots import write_snapshot
 from .families import ENRICHMENT_ACCOUNTS, ENRICHMENT_YEARS
@@ -47,7 +47,8 @@ def strict_movements(lines: DataFrame, years: Sequence[int] = ENRICHMENT_YEARS,
     opening = strict_amount("vl_saldo_inicial")
     closing = strict_amount("vl_saldo_final")
     return (lines
-            .where(period_year("period").isin(list(years)) & account.isin(list(accounts)))
+            .where(F.col("period").isin(period_labels(years)) & period_year("period").isin(list(years))
+                   & account.isin(list(accounts)))
             .select(whole_number_id("reg_ans").alias("entity_id"), F.col("period"),
                     account.alias("account"), opening.alias("opening"), closing.alias("closing"))
             .where(F.col("entity_id").isNotNull() & F.col("opening").isNotNull()

@@ -32,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import MONEY
+from ..functions import MONEY, period_labels
 from ..operators.relational import account_column, derive_lines, join_indicators
 from .families import (FAMILIES, LOOKBACK_YEARS, STATEMENT_FORMULAS, STATEMENT_MEASURES,
                        WINDOW_QUARTERS, Family)
@@ -78,7 +78,8 @@ def family_aggregate(moves: DataFrame, families: Sequence[Family] = FAMILIES,
     acct = F.col("account")
     rows = moves.where(acct.isin(accounts))
     if year_range is not None:
-        rows = rows.where(F.col("year").between(*year_range))
+        labels = period_labels(range(year_range[0], year_range[1] + 1))
+        rows = rows.where(F.col("period").isin(labels) & F.col("year").between(*year_range))
     keys = ["entity_id", "period", "year", "quarter"]
     per_account = rows.groupBy(*keys, "account").agg(F.sum("movement").alias("movement"))
     sums = [F.sum(F.when(acct == a, F.col("movement"))).alias(account_column(a)) for a in accounts]
@@ -104,7 +105,9 @@ def window_flags(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_of=
     first_year, last_year = _look_back(as_of, years)
     accounts = [a for f in families for a in f.accounts]
     acct = F.col("account")
-    per_period = (moves.where(acct.isin(accounts) & F.col("year").between(first_year, last_year))
+    labels = period_labels(range(first_year, last_year + 1))
+    per_period = (moves.where(acct.isin(accounts) & F.col("period").isin(labels)
+                              & F.col("year").between(first_year, last_year))
                   .groupBy("period", "year", "quarter")
                   .agg(*[F.max(acct.isin(list(f.accounts))).alias(_has(f)) for f in families]))
     newest_first = (Window.orderBy(F.col("year").desc(), F.col("quarter").desc())

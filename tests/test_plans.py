@@ -56,3 +56,9 @@ def test_top_k_limits_each_task_before_the_exchange(spark, sf001):
 def test_window_pass_reads_two_columns(spark, sf001):
     plan = _plan(jobs.latest_periods(spark, sf001))
     assert "ReadSchema: struct<period:string,cd_conta_contabil:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["income_statement", "latest_periods", "enriched_ledger", "filter_years"])
+def test_look_back_reaches_the_scan_as_a_label_filter(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "PushedFilters: [IsNotNull(period), In(period," in plan or "In(period, [" in plan
