@@ -189,3 +189,11 @@ def profile_table(people: DataFrame, measure: str = "mensalidade") -> DataFrame:
                                                 for s in stats])).alias("s")
                             ).select("section", "column", "s.stat", "s.value")
     return totals.unionByName(top).unionByName(groups).unionByName(described)
+
+
+def run_profile(people: DataFrame, path: str, measure: str = "mensalidade") -> dict:
+    """Write the whole profile (totals, top values, grouped sums, summary
+    statistics) as one Parquet table at ``path``, replacing an earlier one,
+    and report the profiled row count."""
+    profile_table(people, measure).write.mode("overwrite").parquet(path)
+    return {"path": path, "profiled_rows": profiled_people(people).count()}

@@ -132,3 +132,14 @@ def test_exact_quantiles_spread_a_hot_value(spark):
         lo = int(pos)
         want.append(s[lo] + (s[min(lo + 1, len(s) - 1)] - s[lo]) * (pos - lo))
     assert (row.q0, row.q1, row.q2) == tuple(want)
+
+
+def test_profile_is_written_as_one_table(spark, sf001, scratch):
+    from quarterbook.sources.tables import read_table
+    people = read_table(spark, sf001, "people")
+    done = profiling.run_profile(people, f"{scratch}/profile")
+    stored = spark.read.parquet(done["path"])
+    assert {r.section for r in stored.select("section").distinct().collect()} == {"totals", "top", "group", "describe"}
+    counts = {r.column: r.value for r in stored.where((F.col("section") == "describe") & (F.col("stat") == "count"))
+              .collect()}
+    assert counts["linha"] == done["profiled_rows"]
