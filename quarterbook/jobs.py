@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from .functions import period_labels, period_year
 from .operators import relational
-from .plans import audit, cleaning, enrichment, market, operating, profiling, quality, statements
+from .plans import (audit, cleaning, enrichment, market, operating, profiling, quality, snapshot_runs,
+                    statements)
 from .plans.families import (ENRICHMENT_YEARS, FAMILIES, FINANCIAL_EQUITY, OPERATING_ADJUSTMENT,
                              OTHER_OPERATING, PLAN_RESULT, STATEMENT_HEADLINE, TAXES_PROFIT_SHARING)
-from .plans import snapshot_runs
 from .session import ensure_checkpoint_dir, run_dir
 from .sources import archives, ledger, snapshots
 from .sources.ledger import movements
