@@ -86,3 +86,27 @@ def test_stripping_matches_python(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.s for r in df.select(qf.strip(F.col("v")).alias("s")).collect()]
     assert got == [None if v is None else v.strip() for v in values]
+
+
+def test_name_and_column_forms_agree(spark):
+    # each rule has a SQL form (given a name) and a Column form (given a Column)
+    values = _strings(23, 2000) + [" 1t2024 ", "4T79", "1T80", "5T2023", "x_31_02_2025", "x_29_02_2024",
+                                   "r/2024/1T2024.zip", "1T/2023:[a]", "NA", "n/a", "#N/A", " 7.0 ", "12.5"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rules = [qf.strip, qf.blank_to_null, qf.entity_id_text, qf.entity_id, qf.account_code, qf.lenient_amount,
+             qf.lenient_amount_valid, qf.strict_amount, qf.whole_number_id, qf.null_tokens_to_null,
+             qf.safe_partition_label, qf.period_year, qf.period_quarter, qf.period_label, qf.archive_period,
+             qf.snapshot_date]
+    cols = []
+    for i, rule in enumerate(rules):
+        cols += [rule("v").alias(f"n{i}"), rule(F.col("v")).alias(f"c{i}")]
+    year_n, quarter_n = qf.parse_period("v")
+    year_c, quarter_c = qf.parse_period(F.col("v"))
+    cols += [year_n.alias("yn"), year_c.alias("yc"), quarter_n.alias("qn"), quarter_c.alias("qc")]
+    for r in df.select("v", *cols).collect():
+        for i, rule in enumerate(rules):
+            assert r[f"n{i}"] == r[f"c{i}"], (rule.__name__, r.v)
+        assert (r.yn, r.qn) == (r.yc, r.qc), r.v
+    money = spark.createDataFrame([(1.005,), (2.675,), (None,), (-3.333,)], "v double")
+    for r in money.select(qf.money("v").alias("n"), qf.money(F.col("v")).alias("c")).collect():
+        assert r.n == r.c
