@@ -108,19 +108,25 @@ def derive_lines(df: DataFrame, formulas: Sequence[tuple[str, Mapping[str, int]]
     made of digits is an account (column ``acct_<code>``); any other term is a
     column, usually an earlier line.
     """
-    new_cols: dict[str, Column] = {}
+    lines: dict[str, str] = {}
     for line, terms in formulas:
         parts = []
         for term, sign in terms.items():
             name = account_column(term) if term.isdigit() else term
-            source = new_cols.get(name, F.col(name))
-            parts.append(source if sign > 0 else -source)
-        new_cols[line] = reduce(lambda a, b: a + b, parts).cast(dtype)
-    # one projection for every line: earlier lines are inlined, and whole-stage
-    # code generation evaluates their shared subexpressions once
+            source = f"({lines[name]})" if name in lines else _quote(name)
+            parts.append(("+ " if sign > 0 else "- ") + source)
+        lines[line] = " ".join(parts).removeprefix("+ ")
+    # one projection for every line, written as SQL text: earlier lines are
+    # inlined, and whole-stage code generation evaluates their shared
+    # subexpressions once
     if output is None:
-        output = [c for c in df.columns if c not in new_cols] + list(new_cols)
-    return df.select(*[new_cols[c].alias(c) if c in new_cols else F.col(c) for c in output])
+        output = [c for c in df.columns if c not in lines] + list(lines)
+    return df.select(*[F.expr(f"CAST({lines[c]} AS {dtype}) AS {_quote(c)}") if c in lines else F.col(c)
+                       for c in output])
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def cast_entity_id(df: DataFrame, col: str = "entity_id", drop: bool = True) -> DataFrame:

@@ -29,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import MONEY, period_labels
@@ -75,18 +75,23 @@ def family_aggregate(moves: DataFrame, families: Sequence[Family] = FAMILIES,
     ``moves`` holds entity_id, account, movement, period, year, quarter.
     """
     accounts = [a for f in families for a in f.accounts]
-    acct = F.col("account")
-    rows = moves.where(acct.isin(accounts))
+    rows = moves.where(F.expr(f"account IN ({_listed(accounts)})"))
     if year_range is not None:
         labels = period_labels(range(year_range[0], year_range[1] + 1))
-        rows = rows.where(F.col("period").isin(labels) & F.col("year").between(*year_range))
+        rows = rows.where(F.expr(f"period IN ({_listed(labels)}) "
+                                 f"AND year BETWEEN {year_range[0]} AND {year_range[1]}"))
     keys = ["entity_id", "period", "year", "quarter"]
-    per_account = rows.groupBy(*keys, "account").agg(F.sum("movement").alias("movement"))
-    sums = [F.sum(F.when(acct == a, F.col("movement"))).alias(account_column(a)) for a in accounts]
-    flags = [F.max(acct.isin(list(f.accounts))).alias(_has(f)) for f in families]
+    per_account = rows.groupBy(*keys, "account").agg(F.expr("sum(movement) AS movement"))
+    sums = [F.expr(f"sum(CASE WHEN account = '{a}' THEN movement END) AS {account_column(a)}") for a in accounts]
+    flags = [F.expr(f"max(account IN ({_listed(f.accounts)})) AS {_has(f)}") for f in families]
     return per_account.groupBy(*keys).agg(*sums, *flags)
 
 
+def _listed(values) -> str:
+    """Codes and labels (digits and letters only) as a SQL list of literals."""
+    return ", ".join(f"'{v}'" for v in values)
+
+
 def _rank(f: Family) -> str:
     return f"_rank_{f.key}"
 
@@ -104,18 +109,17 @@ def window_flags(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_of=
     """
     first_year, last_year = _look_back(as_of, years)
     accounts = [a for f in families for a in f.accounts]
-    acct = F.col("account")
     labels = period_labels(range(first_year, last_year + 1))
-    per_period = (moves.where(acct.isin(accounts) & F.col("period").isin(labels)
-                              & F.col("year").between(first_year, last_year))
+    per_period = (moves.where(F.expr(f"account IN ({_listed(accounts)}) AND period IN ({_listed(labels)}) "
+                                     f"AND year BETWEEN {first_year} AND {last_year}"))
                   .groupBy("period", "year", "quarter")
-                  .agg(*[F.max(acct.isin(list(f.accounts))).alias(_has(f)) for f in families]))
-    newest_first = (Window.orderBy(F.col("year").desc(), F.col("quarter").desc())
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                  .agg(*[F.expr(f"max(account IN ({_listed(f.accounts)})) AS {_has(f)}") for f in families]))
+    newest_first = "ORDER BY year DESC, quarter DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     ranked = per_period.select(
         "period", "year", "quarter", *[_has(f) for f in families],
-        *[F.sum(F.when(F.col(_has(f)), 1).otherwise(0)).over(newest_first).alias(_rank(f)) for f in families])
-    return ranked.withColumns({_in(f): F.col(_has(f)) & (F.col(_rank(f)) <= n) for f in families})
+        *[F.expr(f"sum(CASE WHEN {_has(f)} THEN 1 ELSE 0 END) OVER ({newest_first}) AS {_rank(f)}")
+          for f in families])
+    return ranked.select("*", *[F.expr(f"{_has(f)} AND {_rank(f)} <= {int(n)} AS {_in(f)}") for f in families])
 
 
 def latest_periods(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_of=None,
@@ -141,15 +145,13 @@ def _windowed(moves: DataFrame, families: Sequence[Family], as_of, n: int) -> Da
     agg = family_aggregate(moves.where(F.col("entity_id").isNotNull()), families, _look_back(as_of))
     # at most 20 rows (five years of quarters): a broadcast bounded by construction
     joined = agg.join(F.broadcast(flags), on="period", how="inner")
-    keep: Column = F.lit(False)
-    for f in families:
-        keep = keep | (F.col(_in(f)) & F.col(_has(f)))
-    zero = F.lit(0).cast(MONEY)
-    masked = {
-        account_column(a): F.when(F.col(_in(f)), F.coalesce(F.col(account_column(a)), zero)).otherwise(zero)
-        for f in families for a in f.accounts
-    }
-    return joined.where(keep).withColumns(masked)
+    keep = " OR ".join(f"({_in(f)} AND {_has(f)})" for f in families)
+    zero = "CAST(0 AS DECIMAL(38,2))"
+    masked = [F.expr(f"CASE WHEN {_in(f)} THEN coalesce({account_column(a)}, {zero}) ELSE {zero} END "
+                     f"AS {account_column(a)}")
+              for f in families for a in f.accounts]
+    flags_kept = [c for f in families for c in (_has(f), _in(f))]
+    return joined.where(F.expr(keep)).select("entity_id", "period", "year", "quarter", *masked, *flags_kept)
 
 
 def windowed_families(moves: DataFrame, as_of=None, n: int = WINDOW_QUARTERS,
