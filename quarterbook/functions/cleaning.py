@@ -24,7 +24,7 @@ WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A")
 
 # A strict amount: optional sign, digits, at most one decimal point.
-_STRICT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_STRICT_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 MONEY = "decimal(38,2)"
 

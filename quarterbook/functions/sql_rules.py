@@ -16,8 +16,14 @@ def quote(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A Python string as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL string literal.
+
+    The templates never put a quote or a backslash in a literal, so the text
+    reads the same whatever ``spark.sql.parser.escapedStringLiterals`` says.
+    """
+    if "'" in text or "\\" in text:
+        raise ValueError(f"a rule literal may hold no quote or backslash: {text!r}")
+    return "'" + text + "'"
 
 
 def strip(x: str, whitespace: str) -> str:
@@ -25,7 +31,7 @@ def strip(x: str, whitespace: str) -> str:
 
 
 def entity_id_text(x: str, whitespace: str) -> str:
-    no_decimal = f"regexp_replace({strip(x, whitespace)}, {literal(r'\.0$')}, '')"
+    no_decimal = f"regexp_replace({strip(x, whitespace)}, {literal('[.]0$')}, '')"
     return f"coalesce(regexp_replace({no_decimal}, '[^0-9]', ''), '')"
 
 
@@ -38,7 +44,7 @@ def account_code(x: str) -> str:
 
 
 def lenient_value(x: str) -> str:
-    text = f"regexp_replace(translate({x}, ',.', '.'), {literal(r'[^0-9.\-]')}, '')"
+    text = f"regexp_replace(translate({x}, ',.', '.'), {literal('[^0-9.-]')}, '')"
     return f"try_cast({text} AS DECIMAL(38,2))"
 
 
@@ -75,7 +81,8 @@ def money(x: str) -> str:
 
 
 def safe_partition_label(x: str) -> str:
-    return f"substring(regexp_replace({x}, {literal(r'[:\\/?*\[\]]')}, '_'), 1, 31)"
+    # the seven characters : \ / ? * [ ] each become '_'; char(92) is the backslash
+    return f"substring(translate({x}, concat(':', char(92), '/?*[]'), '_______'), 1, 31)"
 
 
 def period_part(x: str, group: int) -> str:
@@ -100,7 +107,7 @@ def parse_period(x: str, whitespace: str, unparsed_year: int, unparsed_quarter:
 
 
 def archive_period(x: str) -> str:
-    return f"upper(regexp_extract({x}, {literal(r'([1-4][Tt][0-9]{4})\.[Zz][Ii][Pp]$')}, 1))"
+    return f"upper(regexp_extract({x}, {literal('([1-4][Tt][0-9]{4})[.][Zz][Ii][Pp]$')}, 1))"
 
 
 def snapshot_date(x: str) -> str:

@@ -110,3 +110,17 @@ def test_name_and_column_forms_agree(spark):
     money = spark.createDataFrame([(1.005,), (2.675,), (None,), (-3.333,)], "v double")
     for r in money.select(qf.money("v").alias("n"), qf.money(F.col("v")).alias("c")).collect():
         assert r.n == r.c
+
+
+def test_rules_do_not_depend_on_the_string_literal_setting(spark):
+    values = _strings(31, 500) + ["1T/2023:[a]\\b", " 300101.0 ", "r/2024/1T2024.zip"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rules = [qf.entity_id, qf.lenient_amount, qf.strict_amount, qf.whole_number_id, qf.safe_partition_label,
+             qf.archive_period]
+    default = df.select(*[r("v").alias(f"c{i}") for i, r in enumerate(rules)]).collect()
+    spark.conf.set("spark.sql.parser.escapedStringLiterals", "true")
+    try:
+        legacy = df.select(*[r("v").alias(f"c{i}") for i, r in enumerate(rules)]).collect()
+    finally:
+        spark.conf.unset("spark.sql.parser.escapedStringLiterals")
+    assert default == legacy
