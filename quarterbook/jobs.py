@@ -449,3 +449,8 @@ def archive_line_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     """Lines per quarter and member in the landed archives against the ledger table."""
     return market.archive_line_reconciliation(archives.scan_ledger_archives(_archives(spark, tables_dir)),
                                               _lines(spark, tables_dir))
+
+
+def statement_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement totals per registry state and quarter."""
+    return market.statement_by_state(income_statement(spark, tables_dir), read_table(spark, tables_dir, "operators"))

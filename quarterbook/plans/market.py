@@ -29,27 +29,42 @@ def premium_market_share(plan: DataFrame) -> DataFrame:
                     .alias("share")))
 
 
-def registry_modality(operators: DataFrame) -> DataFrame:
-    """One modality per registry id: its smallest stripped non-blank value."""
+def registry_attribute(operators: DataFrame, column: str, name: str) -> DataFrame:
+    """One value of a registry column per id: its smallest stripped non-blank value."""
     return (operators.where(F.col("registro_operadora").isNotNull())
             .groupBy(F.col("registro_operadora").cast("bigint").alias("entity_id"))
-            .agg(F.min(blank_to_null("modalidade")).alias("modality")))
+            .agg(F.min(blank_to_null(column)).alias(name)))
+
+
+def registry_modality(operators: DataFrame) -> DataFrame:
+    """One modality per registry id: its smallest stripped non-blank value."""
+    return registry_attribute(operators, "modalidade", "modality")
 
 
 STATEMENT_TOTALS = ("premiums", "claims", "plan_result", "operating_result", "net_result")
 
 
-def statement_by_modality(statement: DataFrame, operators: DataFrame) -> DataFrame:
-    """Market totals of the statement per (modality, period); operators without
-    a registered modality fall under 'UNKNOWN'."""
-    mods = registry_modality(operators)
-    joined = statement.join(mods, on="entity_id", how="left").withColumn(
-        "modality", F.coalesce(F.col("modality"), F.lit("UNKNOWN")))
-    return joined.groupBy("modality", "period").agg(
+def statement_by_attribute(statement: DataFrame, operators: DataFrame, column: str, name: str) -> DataFrame:
+    """Market totals of the statement per (registry attribute, period);
+    operators without a registered value fall under 'UNKNOWN'."""
+    values = registry_attribute(operators, column, name)
+    joined = statement.join(values, on="entity_id", how="left").withColumn(
+        name, F.coalesce(F.col(name), F.lit("UNKNOWN")))
+    return joined.groupBy(name, "period").agg(
         F.count(F.lit(1)).alias("operators"),
         *[F.sum(c).cast(MONEY).alias(c) for c in STATEMENT_TOTALS])
 
 
+def statement_by_modality(statement: DataFrame, operators: DataFrame) -> DataFrame:
+    """Market totals of the statement per (modality, period)."""
+    return statement_by_attribute(statement, operators, "modalidade", "modality")
+
+
+def statement_by_state(statement: DataFrame, operators: DataFrame) -> DataFrame:
+    """Market totals of the statement per (registry state, period)."""
+    return statement_by_attribute(statement, operators, "uf", "state")
+
+
 def top_operators_by_net_result(statement: DataFrame, k: int = 10) -> DataFrame:
     """Per period, the k rows with the largest net result (ties: smaller id first)."""
     w = Window.partitionBy("period").orderBy(F.col("net_result").desc(), F.col("entity_id").asc())

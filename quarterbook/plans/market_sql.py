@@ -131,3 +131,15 @@ s AS (SELECT entity_id, median(dev) AS mad FROM d GROUP BY entity_id)
 SELECT d.entity_id, d.period, d.net_result, d.median_net, s.mad, d.dev / s.mad AS score
 FROM d JOIN s USING (entity_id)
 WHERE s.mad > 0 AND d.dev / s.mad > 3.0"""
+
+STATEMENT_BY_STATE_SQL = f"""
+WITH st AS ({INCOME_STATEMENT_SQL}),
+states AS (SELECT registro_operadora AS entity_id, min({blank_null('uf')}) AS state
+           FROM operators WHERE registro_operadora IS NOT NULL GROUP BY registro_operadora)
+SELECT coalesce(s.state, 'UNKNOWN') AS state, st.period, count(*) AS operators,
+    CAST(sum(premiums) AS DECIMAL(38,2)) AS premiums, CAST(sum(claims) AS DECIMAL(38,2)) AS claims,
+    CAST(sum(plan_result) AS DECIMAL(38,2)) AS plan_result,
+    CAST(sum(operating_result) AS DECIMAL(38,2)) AS operating_result,
+    CAST(sum(net_result) AS DECIMAL(38,2)) AS net_result
+FROM st LEFT JOIN states s USING (entity_id)
+GROUP BY coalesce(s.state, 'UNKNOWN'), st.period"""

@@ -42,6 +42,7 @@ CASES = [
     ("net_result_change", market_sql.NET_RESULT_CHANGE_SQL),
     ("loss_ratio_by_modality", market_sql.LOSS_RATIO_BY_MODALITY_SQL),
     ("statement_outliers", market_sql.STATEMENT_OUTLIERS_SQL),
+    ("statement_by_state", market_sql.STATEMENT_BY_STATE_SQL),
     ("enriched_ledger", enrichment_sql.ENRICHED_LEDGER_SQL),
     ("join_registry", enrichment_sql.JOIN_REGISTRY_SQL),
     ("registry_export", enrichment_sql.REGISTRY_EXPORT_SQL),
