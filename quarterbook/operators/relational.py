@@ -214,22 +214,29 @@ def pivot_accounts(df: DataFrame, keys: Sequence[str], accounts: Sequence[str],
     Only key groups with at least one row of the accounts appear. This is one
     hash aggregate of conditional sums (one shuffle), not a pivot.
     """
-    acct = F.col(account_col)
-    rows = df.where(acct.isin(list(accounts)))
+    a, v = _quote(account_col), _quote(value_col)
+    rows = df.where(F.expr(f"{a} IN ({_codes(accounts)})"))
     return rows.groupBy(*keys).agg(*[
-        F.coalesce(F.sum(F.when(acct == a, F.col(value_col))), F.lit(0)).cast(MONEY).alias(account_column(a))
-        for a in accounts
+        F.expr(f"CAST(coalesce(sum(CASE WHEN {a} = '{code}' THEN {v} END), 0) AS {MONEY}) "
+               f"AS {_quote(account_column(code))}")
+        for code in accounts
     ])
 
 
+def _codes(values) -> str:
+    """Account codes (digits) as a SQL list of literals."""
+    return ", ".join(f"'{v}'" for v in values)
+
+
 def sum_account_groups(df: DataFrame, keys: Sequence[str], groups: Mapping[str, Sequence[str]],
                        account_col: str = "account", value_col: str = "movement") -> DataFrame:
     """Plain sum of movements over each named group of accounts, per key; 0 if none."""
-    acct = F.col(account_col)
-    every = sorted({a for accts in groups.values() for a in accts})
-    rows = df.where(acct.isin(every))
+    a, v = _quote(account_col), _quote(value_col)
+    every = sorted({code for accts in groups.values() for code in accts})
+    rows = df.where(F.expr(f"{a} IN ({_codes(every)})"))
     return rows.groupBy(*keys).agg(*[
-        F.coalesce(F.sum(F.when(acct.isin(list(accts)), F.col(value_col))), F.lit(0)).cast(MONEY).alias(name)
+        F.expr(f"CAST(coalesce(sum(CASE WHEN {a} IN ({_codes(accts)}) THEN {v} END), 0) AS {MONEY}) "
+               f"AS {_quote(name)}")
         for name, accts in groups.items()
     ])
 

@@ -122,12 +122,14 @@ def distinct_periods(lines: DataFrame) -> DataFrame:
 
 def family_coverage(moves: DataFrame) -> DataFrame:
     """Per (entity_id, period) with a family line: which families it reported."""
-    acct = F.col("account")
-    flags = [F.max(acct.isin(list(f.accounts))).alias(f"has_{f.key}") for f in FAMILIES]
-    counted = sum((F.col(f"has_{f.key}").cast("int") for f in FAMILIES), F.lit(0))
-    return (moves.where(acct.isin(list(statement_accounts())))
+    def listed(codes):
+        return ", ".join(f"'{c}'" for c in codes)
+
+    flags = [F.expr(f"max(account IN ({listed(f.accounts)})) AS has_{f.key}") for f in FAMILIES]
+    counted = " + ".join(f"CAST(has_{f.key} AS INT)" for f in FAMILIES)
+    return (moves.where(F.expr(f"account IN ({listed(statement_accounts())})"))
             .groupBy("entity_id", "period").agg(*flags)
-            .withColumn("families", counted.cast("int")))
+            .select("*", F.expr(f"CAST({counted} AS INT) AS families")))
 
 
 def loss_ratio_by_quarter(plan: DataFrame) -> DataFrame:
