@@ -124,3 +124,13 @@ def test_rules_do_not_depend_on_the_string_literal_setting(spark):
     finally:
         spark.conf.unset("spark.sql.parser.escapedStringLiterals")
     assert default == legacy
+
+
+def test_rule_literals_refuse_quotes_and_backslashes():
+    import pytest
+    from quarterbook.functions import sql_rules
+    assert sql_rules.literal("[.]0$") == "'[.]0$'"
+    for bad in ("it's", "a\\b"):
+        with pytest.raises(ValueError):
+            sql_rules.literal(bad)
+    assert sql_rules.quote("a`b") == "`a``b`"
