@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.llm import exact_dedup, simhash
+from quarterbook.llm import exact_dedup, quality_model, simhash, toxicity
 from quarterbook.llm.corpus import documents
+from quarterbook.sources.tables import read_table
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,3 +17,15 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(documents(spark, tables_dir)).drop("row_key", "kept")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its quality score, learnt from the table ``labels``."""
+    labels = read_table(spark, tables_dir, "labels")
+    return quality_model.score_quality(documents(spark, tables_dir), labels).drop("row_key")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its toxicity score, learnt from the table ``labels``."""
+    labels = read_table(spark, tables_dir, "labels")
+    return toxicity.score_toxicity(documents(spark, tables_dir), labels).drop("row_key")
