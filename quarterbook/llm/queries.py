@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.llm import exact_dedup, quality_model, simhash, toxicity
+from quarterbook.llm import exact_dedup, packing, quality_model, simhash, toxicity
 from quarterbook.llm.corpus import documents
 from quarterbook.sources.tables import read_table
 
@@ -29,3 +31,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its toxicity score, learnt from the table ``labels``."""
     labels = read_table(spark, tables_dir, "labels")
     return toxicity.score_toxicity(documents(spark, tables_dir), labels).drop("row_key")
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder of public tokenizers that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token pieces with their places in sequences of 1024 tokens."""
+    return packing.pack(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
