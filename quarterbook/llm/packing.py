@@ -10,8 +10,6 @@ and take their places from the plan; no length is gathered in one task.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,40 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.llm.corpus import row_key, stored, whole_text
+from quarterbook.llm.ranks import encoding
 
 CAPACITY = 1024
 BLOCKS = 4096          # pieces of one length are numbered in so many blocks
-CACHED_WORDS = 300_000
 
-# Unicode white space; a word is cut off with the one space before it, as the
-# tokenizer's own split never joins what lies on both sides of such a cut.
-SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-_tokenizers: dict[str, tuple] = {}
-
-
-def _tokenizer(path: str) -> tuple:
-    if path not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        _tokenizers[path] = (Tokenizer.from_file(path), {})
-    return _tokenizers[path]
-
-
-def token_bytes(text: str, path: str) -> bytes:
-    """The text's token ids as little-endian unsigned 32-bit numbers."""
-    tokenizer, known = _tokenizer(path)
-    words = WORDS.findall(text)
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    new = [w for w in dict.fromkeys(words) if w not in known]
-    for word, got in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[word] = np.array(got.ids, "<u4").tobytes()
-    return b"".join(map(known.__getitem__, words))
-
-
-def pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = CAPACITY,
+def pieces(docs: DataFrame, ranks_path: str, end_id: int = 2, capacity: int = CAPACITY,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, row_key, piece, start, length, ids_crc32) of every document's tokens, end mark included.
 
@@ -64,10 +35,11 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoding(ranks_path)
         for batch in batches:
             rows, numbers = [], []
             for row, text in enumerate(batch.column(2).to_pylist()):
-                data = token_bytes(text, tokenizer_path) + end
+                data = np.array(encoder.encode_ordinary(text), "<u4").tobytes() + end
                 total = len(data) // 4
                 stops = range((total - 1) % capacity + 1, total + 1, capacity)
                 start = 0
@@ -144,7 +116,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
             .withColumn("number", F.col("before") + F.col("within")).drop("block", "before", "within"))
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = CAPACITY, id_col: str = "doc_id",
+def pack(docs: DataFrame, ranks_path: str, end_id: int = 2, capacity: int = CAPACITY, id_col: str = "doc_id",
          text_col: str = "text") -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
@@ -152,7 +124,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
     Repeated rows and null ids are packed like any other row. An empty table
     gives an empty result. Other columns of ``docs`` are not read.
     """
-    cut = stored(pieces(docs, tokenizer_path, end_id, capacity, id_col, text_col), "pieces")
+    cut = stored(pieces(docs, ranks_path, end_id, capacity, id_col, text_col), "pieces")
     counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}  # at most ``capacity`` rows
     runs = np.array(sorted(plan(counts, capacity)), np.int64).reshape(-1, 6)
     starts = runs[:, 0] << 44 | runs[:, 1]

@@ -40,4 +40,4 @@ def tokenizer_file(name: str) -> str:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 1024 tokens."""
-    return packing.pack(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"))

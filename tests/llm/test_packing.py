@@ -13,8 +13,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from quarterbook.llm import packing
+from quarterbook.llm.ranks import encoding
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 TEXTS = [None, "", " ", "  a  b\n\n c ", "it's we'll  2024!! x y 　 z\x1c q", "é" * 3000, "word " * 5000, "\n" * 50,
          "naïve 東京タワー 🙂🙂", "a\r\n\tb"]
 
@@ -22,7 +24,7 @@ TEXTS = [None, "", " ", "  a  b\n\n c ", "it's we'll  2024!! x y 　 z\x1c q",
 @pytest.mark.parametrize("text", [t or "" for t in TEXTS])
 def test_tokens_equal_the_tokenizer(text):
     want = Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(packing.token_bytes(text, PATH), "<u4").tolist() == want
+    assert encoding(RANKS).encode_ordinary(text) == want
 
 
 def test_fullest_equals_all_subsets():
@@ -43,7 +45,7 @@ def test_every_piece_has_its_own_place(spark):
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(None, "alone"), (3, TEXTS[3]), (3, TEXTS[3])]
     rows += [(100 + i, " ".join(rng.choices(["one", "two", "three"], k=rng.randint(1, 400)))) for i in range(300)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, length int").repartition(4)
-    got = packing.pack(docs, PATH, capacity=128).collect()
+    got = packing.pack(docs, RANKS, capacity=128).collect()
     tokenizer = Tokenizer.from_file(PATH)
     want = []
     for i, t in rows:
@@ -66,4 +68,4 @@ def test_every_piece_has_its_own_place(spark):
 
 
 def test_empty_table(spark):
-    assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+    assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), RANKS).count() == 0
