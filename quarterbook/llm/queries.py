@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.llm import exact_dedup, packing, quality_model, simhash, toxicity
+from quarterbook.llm import exact_dedup, packing, passages, quality_model, simhash, toxicity
 from quarterbook.llm.corpus import documents
 from quarterbook.sources.tables import read_table
 
@@ -41,3 +41,8 @@ def tokenizer_file(name: str) -> str:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 1024 tokens."""
     return packing.pack(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds too."""
+    return passages.repeated_passages(documents(spark, tables_dir))
