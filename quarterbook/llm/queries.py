@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.llm import exact_dedup, packing, passages, quality_model, simhash, toxicity
+from quarterbook.llm import exact_dedup, line_rules, packing, passages, quality_model, simhash, toxicity
 from quarterbook.llm.corpus import documents
 from quarterbook.sources.tables import read_table
 
@@ -46,3 +46,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document holds too."""
     return passages.repeated_passages(documents(spark, tables_dir))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts and whether enough of it is left after line cleaning."""
+    return line_rules.judge(documents(spark, tables_dir)).drop("clean_text")
