@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarterbook.llm import exact_dedup, line_rules, packing, passages, quality_model, simhash, toxicity
+from quarterbook.llm import byte_bpe, exact_dedup, line_rules, packing, passages, quality_model, simhash, toxicity
 from quarterbook.llm.corpus import documents
 from quarterbook.sources.tables import read_table
 
@@ -51,3 +52,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts and whether enough of it is left after line cleaning."""
     return line_rules.judge(documents(spark, tables_dir)).drop("clean_text")
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    out = byte_bpe.encode_and_decode(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return out.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
