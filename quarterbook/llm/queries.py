@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import byte_bpe, exact_dedup, line_rules, packing, passages, quality_model, simhash, toxicity
+from quarterbook.llm import byte_bpe, exact_dedup, line_rules, packing, passages, quality_model, resharding, simhash, toxicity
 from quarterbook.llm.corpus import documents
 from quarterbook.sources.tables import read_table
 
@@ -59,3 +59,16 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = byte_bpe.encode_and_decode(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
     return out.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """Every document's place in 16 shards of near equal bytes.
+
+    The table's data files are the old layout: a file belongs to the shard
+    that its name's checksum gives.
+    """
+    file_shard = F.pmod(F.crc32(F.col("_metadata.file_name")), F.lit(shards)).cast("int")
+    docs = documents(spark, tables_dir).select("doc_id", "text", file_shard.alias("old_shard"))
+    out = resharding.reshard(docs, "old_shard", shards)
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                      F.lit(None).cast("int").alias("grown_shard"), "old_shard")
