@@ -6,6 +6,7 @@ Every archive here is built by the test; names, ids and amounts are made up.
 from __future__ import annotations
 
 import io
+import warnings
 import zipfile
 
 from pyspark.sql import functions as F
@@ -174,3 +175,21 @@ def test_reconciliation_counts_every_line_of_both_sides(spark, sf001):
     assert sums.a == jobs.scan_ledger_archives(spark, sf001).count()
     assert sums.l == read_table(spark, sf001, "ledger_lines").count()
     assert sums.d == sums.a - sums.l
+
+
+def test_damaged_data_long_fields_and_repeated_member_names(spark):
+    good = _csv(HEADER, ["300001;2024-03-31;311;X;1,00;2,00"])
+    long = _csv(HEADER, [f"300002;2024-03-31;41;\"{'d' * 200_000}\";1,00;2,00"])
+    whole = _zip({"a.csv": good * 50})
+    start = 30 + len("a.csv")
+    damaged = whole[:start] + b"\xff" * 8 + whole[start + 8:]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("same.csv", good)
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            zf.writestr("same.csv", good.replace(b"300001", b"300003"))
+    items = [("2024/1T2024.zip", damaged), ("2024/2T2024.zip", _zip({"long.csv": long})), ("2024/3T2024.zip", buf.getvalue())]
+    assert sorted(r.reg_ans for r in _lines(spark, items).collect()) == ["300001", "300002", "300003"]
+    status = {r.archive_path: r.status for r in archives.archive_ingest_status(_frame(spark, items)).collect()}
+    assert status == {"2024/1T2024.zip": "unreadable", "2024/2T2024.zip": "ok", "2024/3T2024.zip": "ok"}
