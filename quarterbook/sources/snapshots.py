@@ -80,11 +80,10 @@ def latest_snapshots(catalog: DataFrame, datasets: Sequence[str], folder: str |
 
 
 def load_latest_snapshot(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Read the newest snapshot of a dataset under ``root``; fail naming the
-    dataset when it has none."""
+    """Read the newest finished snapshot of a dataset under ``root``; fail
+    naming the dataset when it has none. A folder without Spark's success mark
+    is still being written, or its job died."""
     names = [n for n in list_dir(spark, root) if n.startswith(dataset + "_")]
-    if not names:
-        raise FileNotFoundError(f"no snapshot of dataset {dataset!r} under {root}")
 
     def rank(n: str):
         m = re.search(r"([0-9]{2})_([0-9]{2})_([0-9]{4})", n)
@@ -95,8 +94,11 @@ def load_latest_snapshot(spark: SparkSession, root: str, dataset: str) -> DataFr
                 pass
         return (0, dt.date.min, n)
 
-    best = max(names, key=rank)
-    return spark.read.parquet(f"{root.rstrip('/')}/{best}")
+    for name in sorted(names, key=rank, reverse=True):
+        path = f"{root.rstrip('/')}/{name}"
+        if "_SUCCESS" in list_dir(spark, path):
+            return spark.read.parquet(path)
+    raise FileNotFoundError(f"no finished snapshot of dataset {dataset!r} under {root}")
 
 
 def write_by_period(df: DataFrame, root: str, label_col: str = "period", key: str = "entity_id",

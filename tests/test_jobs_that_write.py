@@ -213,3 +213,11 @@ def test_sorts_and_id_casts(spark):
     assert sorted(r.entity_id for r in cast_entity_id(ids).collect()) == [12, 311]
     assert cast_entity_id(ids, drop=False).count() == 4
     assert require_columns(ids, ["entity_id", "other"], on_missing="skip") is None
+
+
+def test_unfinished_snapshots_are_skipped(spark, scratch):
+    from quarterbook.sources.snapshots import load_latest_snapshot
+    spark.range(3).write.parquet(f"{scratch}/result_01_02_2024.parquet")
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{scratch}/result_01_03_2024.parquet")
+    assert load_latest_snapshot(spark, scratch, "result").count() == 3
