@@ -289,6 +289,11 @@ def ledger_quality_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.ledger_quality_by_member(_lines(spark, tables_dir))
 
 
+def balance_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening balances that differ from the closing balance of the quarter before."""
+    return quality.balance_continuity(ledger.clean_ledger(_lines(spark, tables_dir)))
+
+
 def unregistered_operators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filers missing from the registry, with their lines per quarter."""
     return quality.unregistered_operators(_moves(spark, tables_dir, keep_unidentified=False),

@@ -103,11 +103,12 @@ def approx_movement_quantiles(moves: DataFrame, accuracy: int = 10000) -> DataFr
 def operator_filing_history(moves: DataFrame) -> DataFrame:
     """Per operator: first and last quarter by date, distinct quarters and lines."""
     order = F.col("year") * 10 + F.col("quarter")
-    return moves.groupBy("entity_id").agg(
-        F.min_by("period", order).alias("first_period"),
-        F.max_by("period", order).alias("last_period"),
-        F.count_distinct("period").cast("int").alias("quarters"),
-        F.count(F.lit(1)).alias("lines"))
+    quarters = moves.groupBy("entity_id", "period", order.alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+    return quarters.groupBy("entity_id").agg(
+        F.min_by("period", "_at").alias("first_period"),
+        F.max_by("period", "_at").alias("last_period"),
+        F.count("period").cast("int").alias("quarters"),
+        F.sum("_n").alias("lines"))
 
 
 def distinct_periods(lines: DataFrame) -> DataFrame:
@@ -183,12 +184,11 @@ def statement_outliers(statement: DataFrame, k: float = 3.0) -> DataFrame:
     quarter of the look-back (20), so each group is bounded. Operators whose
     deviation is 0 are never flagged.
     """
-    net = F.col("net_result").cast("double")
-    medians = statement.groupBy("entity_id").agg(F.median(net).alias("median_net"))
-    with_median = statement.join(medians, on="entity_id", how="inner").withColumn(
-        "_dev", F.abs(net - F.col("median_net")))
-    spread = with_median.groupBy("entity_id").agg(F.median("_dev").alias("mad"))
-    scored = with_median.join(spread, on="entity_id", how="inner").withColumn(
+    net, own = F.col("net_result").cast("double"), Window.partitionBy("entity_id")
+    with_median = (statement.select("entity_id", "period", "net_result")
+                   .withColumn("median_net", F.median(net).over(own))
+                   .withColumn("_dev", F.abs(net - F.col("median_net"))))
+    scored = with_median.withColumn("mad", F.median("_dev").over(own)).withColumn(
         "score", F.when(F.col("mad") > 0, F.col("_dev") / F.col("mad")))
     return (scored.where(F.col("score") > k)
             .select("entity_id", "period", "net_result", "median_net", "mad", "score"))

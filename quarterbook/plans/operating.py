@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from ..functions import MONEY, blank_to_null, money, numeric_code, parse_period, period_label, \
     whole_number_id
 from ..operators.relational import require_columns
-from ..sources.snapshots import write_by_period
+from ..session import ensure_checkpoint_dir
+from ..sources.snapshots import load_latest_snapshot, write_by_period
 from .audit import attribute_audit, enforce_gate
+from .enrichment import ENRICHED_COLUMNS
 from .families import EARNED_PREMIUM_ACCOUNTS, OPERATING_COST_ACCOUNT
 
 SHEET_COLUMNS = ("registro_operadora", "nome_fantasia", "modalidade", "trimestre",
@@ -38,6 +40,14 @@ def sheet_movements(sheet: DataFrame) -> DataFrame:
         .where(F.col("entity_id").isNotNull() & F.col("period").isNotNull()))
 
 
+def condensed(moves: DataFrame) -> DataFrame:
+    """Movements summed per operator, quarter, account and attributes, and
+    stored, so that the audit and the result read the source once."""
+    ensure_checkpoint_dir(moves.sparkSession)
+    return (moves.groupBy("entity_id", "trade_name", "modality", "period", "account")
+            .agg(F.sum("movement").cast(MONEY).alias("movement")).checkpoint(eager=True))
+
+
 def operating_result(moves: DataFrame) -> DataFrame:
     """One row per (period, entity_id) with any row: attributes, earned
     premiums, account 41 and operating margin.
@@ -91,6 +101,7 @@ def operating_result_by_quarter(sheet: DataFrame, gate: bool = True) -> DataFram
     """
     moves = sheet_movements(sheet)
     if gate:
+        moves = condensed(moves)
         enforce_gate(attribute_audit(moves.select("entity_id", "trade_name", "modality")))
     return with_sequence(operating_result(moves)).select(*RESULT_COLUMNS, "seq")
 
@@ -111,13 +122,27 @@ def operating_result_from_enriched(enriched: DataFrame, gate: bool = True) -> Da
     """Enriched ledger rows -> audit gate -> operating result per quarter."""
     moves = enriched_movements(enriched)
     if gate:
+        moves = condensed(moves)
         enforce_gate(attribute_audit(moves.select("entity_id", "trade_name", "modality")))
     return operating_result(moves)
 
 
+def operating_result_from_snapshot(spark: SparkSession, root: str, gate: bool = True) -> DataFrame:
+    """The operating result of the newest finished enrichment stored under ``root``."""
+    enriched = load_latest_snapshot(spark, root, "enriched_ledger")
+    require_columns(enriched, ENRICHED_COLUMNS)
+    return operating_result_from_enriched(enriched, gate)
+
+
+def run_operating_result_from_snapshot(spark: SparkSession, root: str, out_root: str) -> dict:
+    """The same as a gated job: one output per quarter in date order, and a summary."""
+    result = operating_result_from_snapshot(spark, root).checkpoint(eager=True)
+    return write_by_period(result, out_root, label_col="period", key="entity_id", summary=True, sanitize=True)
+
+
 def run_operating_result(spark: SparkSession, sheet: DataFrame, out_root: str) -> dict:
     """The gated job: audit first (raising before any output), then one output
     per quarter label, sanitised, in date order, and a summary of all quarters."""
-    result = operating_result_by_quarter(sheet, gate=True)
+    result = operating_result_by_quarter(sheet, gate=True).checkpoint(eager=True)
     return write_by_period(result, out_root, label_col="period", key="entity_id",
                            summary=True, sanitize=True)

@@ -170,7 +170,8 @@ def profile_table(people: DataFrame, measure: str = "mensalidade") -> DataFrame:
     Sections: totals (sum, mean), top (1..5), group (sum per plan or band) and
     describe (the summary statistics).
     """
-    prof = profiled_people(people)
+    ensure_checkpoint_dir(people.sparkSession)
+    prof = profiled_people(people).checkpoint(eager=True)   # read by every section
     cols = numeric_columns(prof)
     totals = column_totals(prof, cols).select(
         F.lit("totals").alias("section"), "column",

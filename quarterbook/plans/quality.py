@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import account_code, blank_to_null, entity_id, lenient_amount_valid
+from ..functions import MONEY, account_code, blank_to_null, entity_id, lenient_amount_valid
 from ..sources.ledger import clean_ledger, store_clean_ledger
 
 QUARANTINE_COLUMNS = ("source_file", "member", "landed_at", "period", "reg_ans", "cd_conta_contabil",
@@ -60,10 +60,14 @@ def run_quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) -> d
     return {"quarantine": quarantine_path, "clean": clean_path}
 
 
+def comparable(lines: DataFrame) -> DataFrame:
+    """The lines with a digest for the long description, which reports compare but do not show."""
+    return lines.withColumn("descricao", F.sha2("descricao", 256)) if "descricao" in lines.columns else lines
+
+
 def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
     """Each distinct raw line (all columns equal, NULLs equal) occurring more than once."""
-    cols = lines.columns
-    groups = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    groups = comparable(lines).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return groups.select("source_file", "member", "period", "reg_ans", "cd_conta_contabil",
                          "vl_saldo_inicial", "vl_saldo_final", "copies")
 
@@ -79,7 +83,7 @@ def ledger_quality_by_member(lines: DataFrame) -> DataFrame:
     gives the report.
     """
     keys = ["source_file", "member"]
-    groups = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = comparable(lines).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
     c = line_checks(groups)
     n = F.col("_n")
 
@@ -104,6 +108,24 @@ def ledger_quality_by_member(lines: DataFrame) -> DataFrame:
         weighted(F.col("_late"), F.col("lines")).alias("late"))
 
 
+def balance_continuity(clean: DataFrame) -> DataFrame:
+    """Accounts whose opening balance is not the closing balance of the quarter before.
+
+    Balances are summed per operator, account and quarter first, so a window
+    holds one row per quarter. Without lines in the calendar quarter just
+    before there is nothing to compare with, and no row.
+    """
+    keys = ["entity_id", "account"]
+    sums = (clean.where(F.col("account") != "")
+            .groupBy(*keys, "period", (F.col("year") * 4 + F.col("quarter")).alias("_at"))
+            .agg(F.sum("opening").cast(MONEY).alias("opening"), F.sum("closing").cast(MONEY).alias("_closing")))
+    w = Window.partitionBy(*keys).orderBy("_at")
+    seen = sums.withColumns({"previous_closing": F.lag("_closing").over(w), "_before": F.lag("_at").over(w)})
+    return (seen.where((F.col("_before") == F.col("_at") - 1) & (F.col("opening") != F.col("previous_closing")))
+            .select(*keys, "period", "previous_closing", "opening",
+                    (F.col("opening") - F.col("previous_closing")).cast(MONEY).alias("gap")))
+
+
 def unregistered_operators(moves: DataFrame, operators: DataFrame) -> DataFrame:
     """(entity_id, period, lines) of filers absent from the registry.
 

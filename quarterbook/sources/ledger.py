@@ -48,7 +48,7 @@ def movement_columns(lines: DataFrame) -> dict:
         "account": account_code("cd_conta_contabil"),
         "opening": opening,
         "closing": closing,
-        "movement": (closing - opening).cast(MONEY),
+        "movement": F.try_subtract(closing, opening).cast(MONEY),
         "year": period_year("period"),
         "quarter": period_quarter("period"),
     }
@@ -88,10 +88,10 @@ def store_clean_ledger(clean: DataFrame, path: str) -> str:
     """Write the cleaned ledger partitioned by year and quarter, replacing any
     earlier table at the path (a rerun never appends twice).
 
-    No shuffle: each task sorts its own rows by quarter and writes at most one
-    file per quarter it holds, so a hot operator never funnels into one task.
+    Rows are gathered by quarter, and large quarters split, so the number of
+    files follows the data and not the number of tasks.
     """
-    (clean.sortWithinPartitions("year", "quarter")
+    (clean.hint("rebalance", "year", "quarter")
      .write.mode("overwrite").partitionBy("year", "quarter").parquet(path))
     return path
 

@@ -111,11 +111,18 @@ def write_by_period(df: DataFrame, root: str, label_col: str = "period", key: st
     Rows are range-partitioned on (year, quarter, label, key), so a large
     quarter spreads over several sorted files instead of one task. With
     ``summary`` an extra output, ``<root>/summary``, holds every quarter in
-    date order. With ``sanitize`` the partition values are made safe names.
+    date order. With ``sanitize`` the partition values are made safe names; of
+    labels with one safe name the smallest gets it, and the others add a digest
+    of the label, which makes them longer than any safe name.
     """
     year, quarter = parse_period(label_col)
     label = safe_partition_label(label_col) if sanitize else F.col(label_col)
     keyed = df.withColumns({"_year": year, "_quarter": quarter, "_label": label})
+    if sanitize:
+        owners = keyed.groupBy("_label").agg(F.min(label_col).alias("_owner"))
+        own = F.when(F.col(label_col) == F.col("_owner"), F.col("_label")).otherwise(
+            F.concat("_label", F.lit("__"), F.md5(label_col)))
+        keyed = keyed.join(owners, on="_label", how="left").withColumn("_label", own).drop("_owner")
     order = [F.col("_year"), F.col("_quarter"), F.col(label_col), F.col(key).asc_nulls_last()]
     data_cols = [c for c in df.columns if c != label_col]
     # sorting on the output partition value first keeps the writer from
