@@ -1,142 +1,105 @@
-"""Byte-level BPE encoding and decoding in built-in expressions.
-
-A word starts as the ranks of its single bytes; a fold merges, step by step,
-the adjacent pair that gives the lowest rank, the leftmost one first. Since
-every part is a token itself, the literal rank map goes from two parts' ranks
-to the rank of both together. The most frequent distinct words of the corpus
-are encoded once and travel as a literal map too; any other word is folded
-where it stands.
+"""Byte-level BPE encoding and decoding by ranked merges.
+
+A text is split into words by the vocabulary's pattern. A word starts as its
+single bytes; the adjacent pair that makes the token of lowest rank is merged,
+the leftmost one first, until no pair makes a token. A task merges a repeated
+word once. Decoding puts the tokens' bytes together again.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
-from collections import defaultdict
-from collections.abc import Iterable
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from heapq import heapify, heappop, heappush
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.corpus import stored, whole_text
-from quarterbook.llm.line_rules import let
+from quarterbook.llm.corpus import whole_text
 from quarterbook.llm.ranks import SPLIT_PATTERN, load_ranks
 
-FREQUENT_WORDS = 250_000   # bounds what every task holds
-BUCKETS = 1 << 16
-# White space as Unicode defines it; Java's \s stands for ASCII only.
-SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-JAVA_PATTERN = (SPLIT_PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]"))
-
+KEPT_WORDS = 1 << 18   # words whose ids a task remembers; others are merged again
+SHORT = 100            # bytes
+NO_TOKEN = 1 << 31     # above every rank
+ROWS = 256             # rows that a task hands back at a time
+
+
+def merge_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ranks of the word's tokens; quick for the few bytes that most words have."""
+    parts = [word[i:i + 1] for i in range(len(word))]
+    pairs = [ranks.get(word[i:i + 2], NO_TOKEN) for i in range(len(word) - 1)]
+    while pairs and (low := min(pairs)) != NO_TOKEN:
+        at = pairs.index(low)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], NO_TOKEN)
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], NO_TOKEN)
+    return [ranks[part] for part in parts]
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same in time n log n for n bytes, for words of any length."""
+    size = len(word)
+    stop = [*range(1, size + 1), 0]       # where the part that starts here stops; ``size`` too once it is merged away
+    left = list(range(-1, size))          # where the part before starts
+    pairs = [(ranks[word[i:i + 2]], i, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = stop[start]
+        if stop[middle] != end:           # one of the two parts has changed since
+            continue
+        stop[start], stop[middle] = end, size
+        if end < size:
+            left[end] = start
+            if (rank := ranks.get(word[start:stop[end]])) is not None:
+                heappush(pairs, (rank, start, stop[end]))
+        if start and (rank := ranks.get(word[left[start]:end])) is not None:
+            heappush(pairs, (rank, left[start], end))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start:stop[start]]])
+        start = stop[start]
+    return ids
 
-def literal_map(entries: Iterable[tuple[str, str]]) -> Column:
-    """A constant array of small maps; an entry's place is the CRC-32 of its key."""
-    buckets: list[dict] = [{} for _ in range(BUCKETS)]
-    for key, value in entries:
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = value
-    return F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False)), "array<map<string,string>>")
 
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> Callable[[str], bytes]:
+    """A function from a word to its ids, as 32-bit numbers in a row."""
+    ranks = load_ranks(path)
 
-def look_up(table: Column, key: Column) -> Column:
-    return F.try_element_at(F.get(table, (F.crc32(key) % BUCKETS).cast("int")), key)
-
+    @lru_cache(maxsize=KEPT_WORDS)
+    def encode(word: str) -> bytes:
+        data = word.encode()
+        return array("i", (merge_short if len(data) <= SHORT else merge_long)(data, ranks)).tobytes()
 
-class PairRanks(NamedTuple):
-    """Ranks of joined pairs: ``joined[first[a] + b]`` holds a * 65536 + that of (a, b), or another pair's entry."""
-    single: list[int]    # rank of every single byte
-    first: list[int]
-    joined: list[int]
+    return encode
 
 
-@lru_cache(maxsize=2)
-def pair_ranks(path: str) -> PairRanks:
-    """All pairs of tokens that make a token, the rows of their left tokens laid over each other without clashes."""
-    ranks = load_ranks(path)
-    rows: dict[int, dict[int, int]] = defaultdict(dict)
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                rows[left][right] = rank
-    width = max(ranks.values()) + 1
-    size, tries = width + 4 * sum(map(len, rows.values())), 0
-    first, joined = [0] * width, np.full(size, -1)
-    rng = np.random.default_rng(0)
-    for left in sorted(rows, key=lambda a: (-len(rows[a]), a)):
-        at = np.fromiter(rows[left], np.int64)
-        shift = 0
-        while (joined[at + shift] >= 0).any():
-            shift, tries = int(rng.integers(len(joined) - width)), tries + 1
-            if tries % 100_000 == 0:   # too crowded
-                joined = np.append(joined, np.full(width, -1))
-        first[left], joined[at + shift] = shift, (left << 16) + np.fromiter(rows[left].values(), np.int64)
-    return PairRanks([ranks[bytes([b])] for b in range(256)], first, joined.tolist())
-
-
-def rank_map(path: str) -> Column:
-    """The pair ranks as one constant, with the fields of ``PairRanks``."""
-    return F.from_json(F.lit(json.dumps(pair_ranks(path)._asdict())),
-                       "struct<single: array<int>, first: array<int>, joined: array<bigint>>")
-
-
-def encode_word(word: Column, ranks: Column) -> Column:
-    """The word's token ids, joined by a space."""
-    def rank(a: Column, b: Column) -> Column:
-        found = F.get(ranks["joined"], F.get(ranks["first"], a) + b)
-        return F.when(F.shiftright(found, 16) == a, found.bitwiseAND(65535).cast("int"))
-
-    def start(parts: Column) -> Column:
-        pairs = F.transform(F.slice(parts, 2, F.size(parts)), lambda b, i: rank(F.get(parts, i), b))
-        return F.struct(parts.alias("parts"), pairs.alias("ranks"))
-
-    def merge(state: Column, new: Column, at: Column) -> Column:
-        """Puts ``new`` in place of the parts at positions ``at`` and ``at`` + 1, counted from 1."""
-        parts, known = state["parts"], state["ranks"]
-        none = F.array().cast("array<int>")
-        return F.struct(
-            F.concat(F.slice(parts, 1, at - 1), F.array(new), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-            F.concat(F.slice(known, 1, F.greatest(at - 2, F.lit(0))),
-                     F.when(at > 1, F.array(rank(F.get(parts, at - 2), new))).otherwise(none),
-                     F.when(at < F.size(known), F.array(rank(new, F.get(parts, at + 1)))).otherwise(none),
-                     F.slice(known, at + 2, F.size(known))).alias("ranks"))
-
-    def step(state: Column, _: Column) -> Column:
-        return let(F.array_min(state["ranks"]), lambda low: F.when(low.isNull(), state).otherwise(
-            let(F.array_position(state["ranks"], low).cast("int"), lambda at: merge(state, low, at))))
-
-    # each byte as one character, whose code is the byte
-    single = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
-    merged = let(F.transform(single, lambda c: F.get(ranks["single"], F.ascii(c))), lambda parts: F.aggregate(
-        F.slice(parts, 2, F.size(parts)), start(parts), step, lambda state: state["parts"]))
-    return F.array_join(merged.cast("array<string>"), " ")
-
-
-def encode_and_decode(docs: DataFrame, ranks_path: str, frequent_words: int = FREQUENT_WORDS, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_tokens, ids (joined by a space), decoded (binary).
+def encode_and_decode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: doc_id, ids (array of int), decoded (binary, the bytes that the ids stand for).
 
     Null texts count as empty; an empty text has no token. An empty table
     gives an empty result. Other columns of ``docs`` are not read.
     """
-    ranks = rank_map(ranks_path)
-    by_rank = {rank: token.hex().upper() for token, rank in load_ranks(ranks_path).items()}
-    tokens = F.split(F.lit(" ".join(by_rank.get(k, "") for k in range(max(by_rank) + 1))), " ")
-    split = F.regexp_extract_all(whole_text(text_col), F.lit(JAVA_PATTERN), F.lit(0))
-
-    counted = docs.select(F.explode(split).alias("word")).groupBy("word").count()
-    frequent = stored(counted.orderBy(F.desc("count"), "word").limit(frequent_words).select("word"), "frequent_words")
-    spread = frequent.repartition(16, "word").select(
-        "word", let(ranks, lambda table: encode_word(F.col("word"), table)).alias("ids"))
-    known = literal_map(((r.word, r.ids) for r in spread.collect()))
-
-    # bound once, so that the plan holds the map once
-    ids = let(ranks, lambda table: F.array_join(
-        F.transform(split, lambda w: F.coalesce(look_up(known, w), encode_word(w, table))), " "))
-    encoded = docs.select(F.col(id_col).alias("doc_id"), ids.alias("ids"))
-    each = F.when(F.col("ids") == "", F.array().cast("array<int>")).otherwise(F.split("ids", " ").cast("array<int>"))
-    pieces = F.transform("each", lambda i: F.get(tokens, i))
-    return encoded.withColumn("each", each).select(
-        "doc_id", F.size("each").cast("long").alias("n_tokens"), "ids", F.unhex(F.array_join(pieces, "")).alias("decoded"))
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, words = word_encoder(ranks_path), regex.compile(SPLIT_PATTERN)
+        token = {rank: token for token, rank in load_ranks(ranks_path).items()}.__getitem__
+        for batch in batches:
+            for first in range(0, len(batch), ROWS):
+                part = batch.slice(first, ROWS)
+                ids = [np.frombuffer(b"".join(map(encode, words.findall(text))), np.int32)
+                       for text in part.column(1).to_pylist()]
+                decoded = [b"".join(map(token, each.tolist())) for each in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())],
+                    names=["doc_id", "ids", "decoded"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
+    return rows.mapInArrow(convert, "doc_id long, ids array<int>, decoded binary")

@@ -57,7 +57,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     out = byte_bpe.encode_and_decode(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
-    return out.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return out.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                       F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
