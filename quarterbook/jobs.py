@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from .functions import period_labels, period_year
 from .operators import relational
-from .plans import (audit, cleaning, enrichment, market, operating, profiling, quality, snapshot_runs,
-                    statements)
+from .plans import (audit, cleaning, enrichment, market, operating, profiling, quality, registrations,
+                    snapshot_runs, statements)
 from .plans.families import (ENRICHMENT_YEARS, FAMILIES, FINANCIAL_EQUITY, OPERATING_ADJUSTMENT,
                              OTHER_OPERATING, PLAN_RESULT, STATEMENT_HEADLINE, TAXES_PROFIT_SHARING)
 from .session import ensure_checkpoint_dir, run_dir
-from .sources import archives, ledger, snapshots
+from .sources import archives, ledger, registry, snapshots
 from .sources.ledger import movements
 from .sources.tables import read_table
 
@@ -105,9 +105,9 @@ def income_statement_from_archives(spark: SparkSession, tables_dir: str) -> Data
 
 
 def enriched_ledger_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First CSV member of each valid archive, enriched with the registry."""
+    """First CSV member of each archive, the only one checked, enriched with the registry."""
     lines = archives.as_ledger_lines(
-        archives.scan_ledger_archives(_archives(spark, tables_dir), members="first", validate="all"))
+        archives.scan_ledger_archives(_archives(spark, tables_dir), members="first"))
     return enrichment.enriched_ledger(lines, read_table(spark, tables_dir, "operators"))
 
 
@@ -119,6 +119,27 @@ def enriched_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       read_table(spark, tables_dir, "operators"))
 
 
+def enriched_ledger_from_registry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrichment with the registry as the newest delivery's CSV files hold it."""
+    newest = registry.newest_delivery(read_table(spark, tables_dir, "registry_files"))
+    return enrichment.enriched_ledger(read_table(spark, tables_dir, "ledger_lines"), registry.parse_deliveries(newest))
+
+
+def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who was registered when, under which trade name and modality."""
+    return registrations.registry_history(read_table(spark, tables_dir, "registry_files"))
+
+
+def income_statement_as_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The income statement with the attributes registered at each quarter's end."""
+    return registrations.as_registered(income_statement(spark, tables_dir), registry_history(spark, tables_dir))
+
+
+def account_rollup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary accounts against the sum of the accounts directly below them."""
+    return quality.account_rollup_check(_moves(spark, tables_dir, keep_unidentified=False))
+
+
 def join_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned movement of a registered operator with its registry attributes."""
     return enrichment.join_registry_movements(_moves(spark, tables_dir, keep_unidentified=False),

@@ -53,7 +53,7 @@ def run_enrichment_from_archives(spark: SparkSession, archives: DataFrame, opera
                                  out_root: str, as_of: dt.date) -> dict:
     """First CSV member of each valid archive, enriched and written as the dated
     snapshot (nothing when a source or the join is empty)."""
-    ingested = ingest_archives(spark, archives, f"{out_root}/ingest", members="first", validate="all")
+    ingested = ingest_archives(spark, archives, f"{out_root}/ingest", members="first")
     lines = arch.as_ledger_lines(spark.read.parquet(ingested["lines"]))
     return run_enrichment(spark, lines, operators, f"{out_root}/snapshots", as_of)
 

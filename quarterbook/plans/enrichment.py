@@ -31,7 +31,9 @@ ENRICHED_COLUMNS = ("entity_id", "trade_name", "modality", "period", "account",
 def registry_attributes(operators: DataFrame) -> DataFrame:
     """The registry narrowed to the join key and the two attributes, as stored."""
     canon = canonicalize_columns(operators, REGISTRY_HEADER_RULES)
-    return canon.select(F.col("REGISTRO_OPERADORA").cast("bigint").alias("entity_id"),
+    is_text = dict(canon.dtypes)["REGISTRO_OPERADORA"] == "string"
+    ident = whole_number_id("REGISTRO_OPERADORA") if is_text else F.col("REGISTRO_OPERADORA").cast("bigint")
+    return canon.select(ident.alias("entity_id"),
                         F.col("Nome_Fantasia").alias("trade_name"),
                         F.col("Modalidade").alias("modality"))
 

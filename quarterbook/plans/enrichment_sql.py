@@ -74,11 +74,12 @@ sums AS (
         CAST(coalesce(sum(CASE WHEN account = 41 THEN movement END), 0) AS DECIMAL(38,2)) AS acct_41
     FROM m GROUP BY period, entity_id
 ),
-names AS (SELECT entity_id, min(trade_name) AS trade_name, min(modality) AS modality FROM m GROUP BY entity_id),
+names AS (SELECT period, entity_id, min(trade_name) AS trade_name, min(modality) AS modality
+          FROM m GROUP BY period, entity_id),
 r AS (
     SELECT s.period, s.entity_id, n.trade_name, n.modality, s.earned_premiums, s.acct_41,
            CAST(s.earned_premiums - s.acct_41 AS DECIMAL(38,2)) AS operating_margin
-    FROM sums s JOIN names n USING (entity_id)
+    FROM sums s JOIN names n USING (period, entity_id)
 )
 SELECT r.*{seq} FROM r"""
 

@@ -53,20 +53,19 @@ def operating_result(moves: DataFrame) -> DataFrame:
     premiums, account 41 and operating margin.
 
     ``moves`` holds entity_id, trade_name, modality, period, account (a number)
-    and movement. Attributes are the operator's stripped value over all its
-    rows (the audit guarantees there is one; the smallest in code-point order
-    otherwise).
+    and movement. Attributes are the operator's non-blank value in that quarter,
+    the smallest in code-point order if it has several there.
     """
     acct = F.col("account")
     earned = [int(a) for a in EARNED_PREMIUM_ACCOUNTS]
     zero = F.lit(0).cast(MONEY)
-    sums = (moves.groupBy("period", "entity_id").agg(
-        F.coalesce(F.sum(F.when(acct.isin(earned), F.col("movement"))), zero).cast(MONEY).alias("earned_premiums"),
-        F.coalesce(F.sum(F.when(acct == int(OPERATING_COST_ACCOUNT), F.col("movement"))), zero)
-        .cast(MONEY).alias("acct_41")))
-    attrs = moves.groupBy("entity_id").agg(F.min("trade_name").alias("trade_name"),
-                                           F.min("modality").alias("modality"))
-    return (sums.join(attrs, on="entity_id", how="left")
+    # summed per distinct name first, so that only few rows are sorted for the smallest text
+    sums = moves.groupBy("period", "entity_id", "trade_name", "modality").agg(
+        F.sum(F.when(acct.isin(earned), F.col("movement"))).alias("earned_premiums"),
+        F.sum(F.when(acct == int(OPERATING_COST_ACCOUNT), F.col("movement"))).alias("acct_41"))
+    return (sums.groupBy("period", "entity_id").agg(
+        F.min("trade_name").alias("trade_name"), F.min("modality").alias("modality"),
+        *[F.coalesce(F.sum(c), zero).cast(MONEY).alias(c) for c in ("earned_premiums", "acct_41")])
             .withColumn("operating_margin", (F.col("earned_premiums") - F.col("acct_41")).cast(MONEY))
             .select(*RESULT_COLUMNS))
 
@@ -75,22 +74,23 @@ def with_sequence(result: DataFrame) -> DataFrame:
     """Adds seq: the 1-based position in (year, quarter, period text, entity_id)
     order, unreadable labels last.
 
-    Offsets come from a per-period count (one row per quarter label) and the
-    position inside a period from a window partitioned by period, so no single
-    task sorts the whole result.
+    The rows are range-partitioned in that order and stored; a row's position is
+    the number of rows in earlier partitions plus its place in its own, so a
+    large quarter is spread over several tasks.
     """
+    ensure_checkpoint_dir(result.sparkSession)
     year, quarter = parse_period("period")
-    keyed = result.withColumns({"_year": year, "_quarter": quarter})
-    counts = keyed.groupBy("period", "_year", "_quarter").agg(F.count(F.lit(1)).alias("_n"))
-    # a bounded table: one row per distinct quarter label
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_year", "_quarter", "period")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    inside = Window.partitionBy("period").orderBy("entity_id")
-    return (keyed.join(F.broadcast(offsets.select("period", "_offset")), on="period", how="inner")
-            .withColumn("seq", (F.col("_offset") + F.row_number().over(inside)).cast("int"))
-            .drop("_year", "_quarter", "_offset"))
+    order = [F.col("_year").asc_nulls_last(), F.col("_quarter").asc_nulls_last(), F.col("period"), F.col("entity_id")]
+    fixed = (result.withColumns({"_year": year, "_quarter": quarter})
+             .repartitionByRange(*order).sortWithinPartitions(*order)
+             .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+             .checkpoint(eager=True))
+    # one row per partition
+    counts = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    offsets = counts.select("_part", (before - F.col("_first") + 1).alias("_offset"))
+    return (fixed.join(offsets, on="_part").withColumn("seq", (F.col("_id") + F.col("_offset")).cast("int"))
+            .drop("_year", "_quarter", "_part", "_id", "_offset"))
 
 
 def operating_result_by_quarter(sheet: DataFrame, gate: bool = True) -> DataFrame:

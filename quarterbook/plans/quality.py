@@ -149,3 +149,25 @@ def registry_duplicate_ids(operators: DataFrame) -> DataFrame:
                  (F.count_distinct(everything) == 1).alias("exact"))
             .where(F.col("copies") > 1))
 
+
+def account_rollup_check(moves: DataFrame) -> DataFrame:
+    """Each account that has accounts below it, per operator and quarter: its
+    own movement, the sum of those directly below it, and the difference.
+
+    An account lies below every shorter code that it starts with; its parent
+    is the longest one filed in the same quarter. Lines are summed first, so
+    the joins hold one row per operator, quarter and account.
+    """
+    key = ["entity_id", "period"]
+    sums = (moves.where(F.col("account") != "").groupBy(*key, "account")
+            .agg(F.coalesce(F.sum("movement"), F.lit(0)).cast(MONEY).alias("movement")))
+    shorter = F.expr("transform(filter(sequence(0, length(account) - 1), n -> n > 0), n -> left(account, n))")
+    above = sums.select(*key, F.col("account").alias("child"), F.col("movement").alias("_moved"),
+                        F.explode(shorter).alias("account"))
+    filed = above.join(sums.select(*key, "account"), on=[*key, "account"], how="left_semi")
+    parents = filed.groupBy(*key, "child", "_moved").agg(F.max(F.length("account")).alias("_n"))
+    below = (parents.groupBy(*key, F.expr("left(child, _n)").alias("account"))
+             .agg(F.count(F.lit(1)).alias("children"), F.sum("_moved").cast(MONEY).alias("children_movement")))
+    return sums.join(below, on=[*key, "account"]).select(
+        *key, "account", "movement", "children", "children_movement",
+        (F.col("movement") - F.col("children_movement")).cast(MONEY).alias("difference"))

@@ -8,10 +8,17 @@ wins) and renamed to ``REGISTRO_OPERADORA``, ``Nome_Fantasia`` and
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import strip
+from ..functions import null_tokens_to_null, strip
 from ..operators.relational import canonicalize_columns
 from ..plans.enrichment import REGISTRY_HEADER_RULES
 
@@ -36,3 +43,42 @@ def as_operators(registry: DataFrame) -> DataFrame:
     return registry.select(F.col("REGISTRO_OPERADORA").alias("registro_operadora"),
                            F.col("Nome_Fantasia").alias("nome_fantasia"),
                            F.col("Modalidade").alias("modalidade"))
+
+
+def newest_delivery(files: DataFrame) -> DataFrame:
+    """The files of the last delivery day."""
+    return files.join(files.agg(F.max("delivered_on").alias("delivered_on")), on="delivered_on", how="left_semi")
+
+
+def registry_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Id, trade name and modality of every row of a registry file, found by their headers' prefixes."""
+    csv.field_size_limit(2**31 - 1)
+    rows = csv.reader(io.StringIO(content.decode("latin-1"), newline=""), delimiter=";")
+    header = [name.strip().upper() for name in next(rows, [])]
+    places = [next((i for i, name in enumerate(header) if name.startswith(prefix)), len(header))
+              for prefix, _ in REGISTRY_HEADER_RULES]
+    for row in rows:
+        if row:
+            yield [row[i] if i < len(row) else None for i in places]
+
+
+def parse_deliveries(files: DataFrame) -> DataFrame:
+    """Rows of delivered registry files (delivered_on, content) with the columns
+    of ``operators`` that the jobs read, as text; empty fields are NULL.
+
+    A file is parsed by one task; a file without content has no rows.
+    """
+    names = ["delivered_on", "registro_operadora", "nome_fantasia", "modalidade"]
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for day, content in zip(batch.column(0), batch.column(1)):
+                columns = list(zip(*registry_rows(content.as_py() or b""))) or [()] * 3
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([day.as_py()] * len(columns[0]), pa.date32()), *(pa.array(c, pa.string()) for c in columns)],
+                    names=names)
+
+    rows = files.select("delivered_on", "content").mapInArrow(
+        parse, "delivered_on date, registro_operadora string, nome_fantasia string, modalidade string")
+    return rows.select("delivered_on", *[null_tokens_to_null(c).alias(c) for c in names[1:]])
