@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import random
 
-from quarterbook.llm.byte_bpe import encode_and_decode, merge_long, merge_short
-from quarterbook.llm.ranks import encoding, load_ranks
+from quarterbook.llm.byte_bpe import encode_and_decode
+from quarterbook.llm.ranks import encoding
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -17,25 +17,17 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark):
              "naïve 東京タワー 🙂🙂", "a\r\n\tb", "the the the", '"quoted" \\ back', "<|endoftext|>", "word " * 3000]
     texts += ["".join(rng.choices("abcdeéß ,.\n'st", k=rng.randint(1, 200))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r for r in encode_and_decode(docs, RANKS).collect()}
-    assert len(got) == len(texts)
-    for i, text in enumerate(texts):
-        assert got[i].ids == encoding(RANKS).encode_ordinary(text or ""), repr(text)
-        assert bytes(got[i].decoded) == (text or "").encode()
+    for frequent in (20,):
+        got = {r.doc_id: r for r in encode_and_decode(docs, RANKS, frequent).collect()}
+        for i, text in enumerate(texts):
+            want = encoding(RANKS).encode_ordinary(text or "")
+            assert got[i].ids == " ".join(map(str, want)), repr(text)
+            assert got[i].n_tokens == len(want) and bytes(got[i].decoded) == (text or "").encode()
     assert encode_and_decode(docs.limit(0), RANKS).count() == 0
 
 
 def test_repeated_rows_and_other_columns(spark):
     rows = [(1, "one two", "x"), (1, "one two", "y"), (None, "three", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    got = sorted((r.doc_id or 0, bytes(r.decoded)) for r in encode_and_decode(docs, RANKS).collect())
+    got = sorted((r.doc_id or 0, bytes(r.decoded)) for r in encode_and_decode(docs, RANKS, 2).collect())
     assert got == [(0, b"three"), (1, b"one two"), (1, b"one two")]
-
-
-def test_short_and_long_words_are_merged_alike():
-    rng, ranks = random.Random(3), load_ranks(RANKS)
-    for size in [1, 2, 3, 5, 8, 13, 40, 90] * 20 + [20_000]:
-        word = "".join(rng.choices("abcdeerst", k=size))
-        want = encoding(RANKS).encode_ordinary(word)
-        assert merge_long(word.encode(), ranks) == want
-        assert size > 100 or merge_short(word.encode(), ranks) == want
