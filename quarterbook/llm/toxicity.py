@@ -76,15 +76,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = learning
 
     ``docs`` has doc_id and text; ``labels`` has doc_id and toxic (1 toxic, 0
     not). The model is fitted on at most ``per_class`` labelled documents of
-    each class. Null texts count as empty and are scored by the bias alone.
-    Without labels of both classes every document gets the share of the class
-    there is.
+    each class, and both classes weigh the same, so a score does not depend on
+    how many more labels there are. Null texts count as empty and are scored by
+    the bias alone. Without labels of both classes every document gets the share
+    of the class there is.
     """
     plain = docs.select("doc_id", whole_text().alias("c0"))
     known = learning.known_labels(labels, "toxic")
     rows, sampled = learning.gather(learning.labelled_sample(plain, known, ["c0"], per_class), features)
     weights, bias = fit(rows, sampled)
-    weights, bias = weights.astype(np.float32), bias + learning.prior_shift(known, sampled)
+    weights = weights.astype(np.float32)
 
     def predict(part: learning.Rows) -> np.ndarray:
         return learning.sigmoid(bias + learning.row_sums(weights[part[0]], part[2]))

@@ -70,6 +70,14 @@ def test_held_out_labels_are_never_read(spark, tables):
         assert a == b
 
 
+def test_toxicity_does_not_depend_on_labels_beyond_the_sample(tables):
+    docs, labels, _ = tables
+    sample = learning.labelled_sample(docs, learning.known_labels(labels, "toxic"), ["doc_id"], 60)
+    few = labels.where(labels["doc_id"].isin([r.doc_id for r in sample.collect()]))
+    a, b = ({(r.doc_id, r.score) for r in toxicity.score_toxicity(docs, x, per_class=60).collect()} for x in (labels, few))
+    assert a == b
+
+
 def test_pairs_are_summed_as_if_one_by_one():
     rng = np.random.default_rng(0)
     size = quality_model.WORD_BUCKETS + quality_model.BINS * quality_model.STATISTICS
