@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import byte_bpe, exact_dedup, line_rules, packing, passages, quality_model, resharding, simhash, toxicity
+from quarterbook.llm import (byte_bpe, exact_dedup, line_rules, mixing, packing, passages, quality_model, resharding,
+                             simhash, toxicity)
 from quarterbook.llm.corpus import documents
 from quarterbook.sources.tables import read_table
 
@@ -72,3 +73,8 @@ def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
     out = resharding.reshard(docs, "old_shard", shards)
     return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                       F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of 1.5 times the corpus takes, sources weighed 3, 1, 2 in turn."""
+    return mixing.mix(documents(spark, tables_dir)).drop("source", "copies")
