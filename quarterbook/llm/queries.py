@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import (byte_bpe, exact_dedup, line_rules, mixing, packing, passages, quality_model, resharding,
-                             simhash, toxicity)
+from quarterbook.llm import (byte_bpe, collocations, exact_dedup, line_rules, mixing, packing, passages,
+                             quality_model, resharding, search, simhash, toxicity)
 from quarterbook.llm.corpus import documents
 from quarterbook.sources.tables import read_table
 
@@ -78,3 +78,13 @@ def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of 1.5 times the corpus takes, sources weighed 3, 1, 2 in turn."""
     return mixing.mix(documents(spark, tables_dir)).drop("source", "copies")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents nearest to each text of the table ``benchmark``, by their words."""
+    return search.search(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return collocations.collocations(documents(spark, tables_dir))
