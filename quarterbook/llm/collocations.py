@@ -31,12 +31,13 @@ BETWEEN_WORDS = byte_class(" \t")
 BETWEEN_PIECES = byte_class(".,;:!?\n\v\f\r")
 FILTER_BITS = 1 << 27          # 16 MB in the driver and in every task, whatever the corpus's size
 BITMAP_BITS = 1 << 15          # bits of one row that Spark's bitmap functions build
-WORDS_PER_SEGMENT = 1 << 26    # a stripe is cut into one more segment for so many words of the corpus
+WORDS_AT_ONCE = 6_000_000      # words that a task holds before it passes on its counts
+SEGMENT = 1 << 26              # a stripe is cut into one more segment for so many occurrences of its prefix
 SEED = 42
 # products of counts may pass 64 bits
 SCORE = """(1000 * CAST(a AS DECIMAL(18, 0)) * CAST(n AS DECIMAL(16, 0)))
            div (CAST(l AS DECIMAL(18, 0)) * CAST(r AS DECIMAL(18, 0)))"""
-STRIPE = "lang string, prefix string, segment int, next array<string>, counts array<long>"
+STRIPE = "lang string, prefix string, segment int, next string, counts array<int>"   # next words joined by a space
 
 
 def languages(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
@@ -44,11 +45,25 @@ def languages(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
 
 
 def words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    """The words of a task's texts, as many of one language together as memory allows."""
+    waiting: dict[str, list[Words]] = {}
+
+    def size(lang: str) -> int:
+        return sum(len(found.words) for found in waiting[lang])
+
+    def joined(lang: str) -> tuple[str, Words]:
+        words, rows, follows = zip(*waiting.pop(lang))
+        return lang, Words(pa.concat_arrays(words), np.concatenate(rows), np.concatenate(follows))
+
     for batch in batches:
         for part in chunks(batch, "text"):
             for lang in pc.unique(part.column("lang")):
                 texts = part.filter(pc.equal(part.column("lang"), lang)).column("text")
-                yield lang.as_py(), cut(texts, BETWEEN_WORDS, BETWEEN_PIECES)
+                waiting.setdefault(lang.as_py(), []).append(cut(texts, BETWEEN_WORDS, BETWEEN_PIECES))
+            if sum(map(size, waiting)) > WORDS_AT_ONCE:
+                yield joined(max(waiting, key=size))
+    while waiting:
+        yield joined(next(iter(waiting)))
 
 
 def count_words(docs: DataFrame, min_count: int) -> DataFrame:
@@ -84,13 +99,19 @@ def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def stripes(lang: str, found: Words, lengths: range, segments: int, words: np.ndarray,
+def stripes(lang: str, found: Words, lengths: range, hot: dict[str, int], words: np.ndarray,
             pairs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """The stripes of one batch for phrases of the given lengths whose parts may be frequent."""
+    """The stripes of one batch for phrases of the given lengths whose parts may be frequent.
+
+    ``hot`` gives the number of segments for the language's very frequent words.
+    """
     coded = found.words.dictionary_encode()
     codes, names = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary.cast(pa.string())
     seed = xxhash.xxh64_intdigest(lang, SEED)
     hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in names.to_pylist()], dtype=np.uint64)
+    segments = np.ones(len(names), np.int64)
+    if hot:
+        segments = np.array([hot.get(w, 1) for w in names.to_pylist()])
     frequent = marked(words, hashes)[codes]
     at = np.flatnonzero(frequent[:-1] & frequent[1:] & found.follows[1:])
     if pairs is not None:
@@ -104,17 +125,18 @@ def stripes(lang: str, found: Words, lengths: range, segments: int, words: np.nd
                                               return_inverse=True, return_counts=True)
         if length in lengths and len(keys):
             last = codes[at[first] + length - 1]
-            segment = (hashes[last] >> np.uint64(32)).astype(np.int64) % segments
-            owner = prefix[at[first]] * segments + segment
-            order = np.argsort(owner, kind="stable")
-            starts = np.flatnonzero(np.diff(owner[order], prepend=-1))
+            cuts = np.min([segments[codes[at[first] + k]] for k in range(length - 1)], axis=0)
+            segment = (hashes[last] >> np.uint64(32)).astype(np.int64) % cuts
+            owner = prefix[at[first]]
+            order = np.lexsort((segment, owner)) if hot else np.arange(len(keys))
+            starts = np.flatnonzero((np.diff(owner[order], prepend=-1) != 0) | (np.diff(segment[order], prepend=0) != 0))
             heads = at[first[order[starts]]]
             text = [names.take(pa.array(codes[heads + k])) for k in range(length - 1)]
             edges = pa.array(np.append(starts, len(order)), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 pa.array([lang] * len(starts)), pc.binary_join_element_wise(*text, " "), pa.array(segment[order[starts]], pa.int32()),
-                pa.ListArray.from_arrays(edges, names.take(pa.array(last[order]))),
-                pa.ListArray.from_arrays(edges, pa.array(counts[order], pa.int64()))],
+                pc.binary_join(pa.ListArray.from_arrays(edges, names.take(pa.array(last[order]))), " "),
+                pa.ListArray.from_arrays(edges, pa.array(counts[order], pa.int32()))],
                 names=["lang", "prefix", "segment", "next", "counts"])
         prefix[at] = same
 
@@ -129,9 +151,10 @@ def merge_stripes(parts: DataFrame, min_count: int) -> DataFrame:
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None   # the last stripe, which may go on in the next batch
         for batch in batches:
-            rows = pc.list_parent_indices(batch.column("next"))
+            rows = pc.list_parent_indices(batch.column("counts"))
             table = pa.table([batch.column("lang").take(rows), batch.column("prefix").take(rows),
-                              batch.column("next").flatten(), batch.column("counts").flatten()], names=[*names, "n"])
+                              pc.split_pattern(batch.column("next"), " ").flatten(),
+                              batch.column("counts").flatten().cast(pa.int64())], names=[*names, "n"])
             table = added(table if waiting is None else pa.concat_tables([waiting, table]))
             last = batch.num_rows - 1
             open_ = pc.and_(pc.equal(table["lang"], batch.column("lang")[last]), pc.equal(table["prefix"], batch.column("prefix")[last]))
@@ -154,15 +177,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, te
     """
     texts, context = languages(docs, text_col, lang_col), docs.sparkSession.sparkContext
     words = stored(count_words(texts, min_count), "frequent_words")
-    total = words.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
-    segments = 1 + total // WORDS_PER_SEGMENT
+    hot: dict[str, dict[str, int]] = {}   # one entry at most for every SEGMENT words of the corpus
+    for row in words.where(F.col("word").isNotNull() & (F.col("n") >= SEGMENT)).toLocalIterator():
+        hot.setdefault(row.lang, {})[row.word] = 1 + row.n // SEGMENT
     word_bits = context.broadcast(bit_table(words.where("word IS NOT NULL").select(F.xxhash64("lang", "word").alias("hash"))))
 
     def count(lengths: range, pair_bits) -> DataFrame:
         def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lang, found in words_by_language(batches):
                 if len(found.words) > 1:
-                    yield from stripes(lang, found, lengths, segments, word_bits.value, pair_bits and pair_bits.value)
+                    yield from stripes(lang, found, lengths, hot.get(lang, {}), word_bits.value, pair_bits and pair_bits.value)
         return stored(merge_stripes(texts.mapInArrow(made, STRIPE), min_count), "stripes")
 
     pairs = count(range(2, 3), None)

@@ -36,7 +36,7 @@ def check(spark, rows, **settings):
 
 
 def test_phrases_equal_plain_counts(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "WORDS_PER_SEGMENT", 1000)   # stripes in several segments
+    monkeypatch.setattr(collocations, "SEGMENT", 50)   # stripes in several segments
     check(spark, made_up(1), min_count=8)
     check(spark, made_up(2), min_count=3, longest=3, top=7)
 
