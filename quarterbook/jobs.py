@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions import period_labels, period_year
 from .operators import relational
 from .plans import (audit, cleaning, enrichment, market, operating, profiling, quality, registrations,
-                    snapshot_runs, statements)
+                    revisions, snapshot_runs, statements)
 from .plans.families import (ENRICHMENT_YEARS, FAMILIES, FINANCIAL_EQUITY, OPERATING_ADJUSTMENT,
                              OTHER_OPERATING, PLAN_RESULT, STATEMENT_HEADLINE, TAXES_PROFIT_SHARING)
 from .session import ensure_checkpoint_dir, run_dir
@@ -328,6 +328,16 @@ def registry_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- statement views
 
+def statement_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late corrections restated each operator's quarter."""
+    return revisions.statement_restatements(read_table(spark, tables_dir, "ledger_lines"))
+
+
+def net_result_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each operator's net result changed since the quarter before, account by account."""
+    return revisions.net_result_bridge(_moves(spark, tables_dir))
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, operators and quarters of the income statement."""
     return relational.run_summary(income_statement(spark, tables_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import archives as arch
 from ..sources.ledger import movements
-from ..sources.snapshots import write_by_period, write_snapshot
+from ..sources.snapshots import current_copy, write_by_period, write_snapshot
 from .enrichment import enriched_ledger, run_enrichment
 from .operating import operating_result_from_enriched
 from .snapshot_runs import run_all_families
@@ -44,7 +44,7 @@ def run_statement_from_archives(spark: SparkSession, archives: DataFrame, out_ro
     moves = movements(lines, keep_unidentified=True)
     families = run_all_families(spark, moves, f"{out_root}/snapshots", as_of)
     statement = income_statement(moves, as_of)
-    path = write_snapshot(statement, f"{out_root}/snapshots", "income_statement", as_of)
+    path = current_copy(spark, write_snapshot(statement, f"{out_root}/snapshots", "income_statement", as_of))
     outputs = write_by_period(spark.read.parquet(path), f"{out_root}/statement")
     return {"status": ingested["status"], "families": families, "statement": path, "outputs": outputs}
 

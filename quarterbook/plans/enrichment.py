@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import MONEY, period_labels, period_year, strict_amount, strip, whole_number_id
 from ..operators.relational import canonicalize_columns, join_registry
-from ..sources.snapshots import write_snapshot
+from ..sources.snapshots import current_copy, write_snapshot
 from .families import ENRICHMENT_ACCOUNTS, ENRICHMENT_YEARS
 
 # Registry headers and the names the jobs use (first matching prefix wins).
@@ -82,7 +82,7 @@ def run_enrichment(spark: SparkSession, lines: DataFrame, operators: DataFrame,
     if result.isEmpty():
         return {"path": None, "rows": 0, "reason": "empty join"}
     path = write_snapshot(result, out_root, "enriched_ledger", as_of)
-    rows = spark.read.parquet(path).count()
+    rows = spark.read.parquet(current_copy(spark, path)).count()
     return {"path": path, "rows": rows, "reason": None}
 
 

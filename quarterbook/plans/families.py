@@ -126,3 +126,20 @@ def statement_accounts(families=FAMILIES) -> tuple[str, ...]:
 
 def statement_formulas(families=FAMILIES) -> tuple[tuple[str, dict], ...]:
     return tuple(line for f in families for line in f.formulas)
+
+
+def account_weights(line: str) -> dict[str, int]:
+    """How often each account counts in a line of the statement, all lines in between resolved.
+
+    The line is the sum of the accounts times their weights.
+    """
+    formulas = dict(statement_formulas() + STATEMENT_FORMULAS)
+    weights: dict[str, int] = {}
+    open_parts = [(line, 1)]
+    while open_parts:
+        part, sign = open_parts.pop()
+        if part in formulas:
+            open_parts += [(inner, sign * factor) for inner, factor in formulas[part].items()]
+        else:
+            weights[part] = weights.get(part, 0) + sign
+    return weights

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.relational import run_summary
-from ..sources.snapshots import load_latest_snapshot, write_by_period, write_snapshot
+from ..sources.snapshots import current_copy, load_latest_snapshot, write_by_period, write_snapshot
 from .families import FAMILIES, STATEMENT_MEASURES, Family
 from .statements import (consolidate_indicators, family_from_windowed, family_result, income_statement,
                          windowed_families)
@@ -24,7 +24,7 @@ from .statements import (consolidate_indicators, family_from_windowed, family_re
 def run_family(spark: SparkSession, moves: DataFrame, family: Family, out_root: str, as_of: dt.date) -> dict:
     """Write one family's dated snapshot (a same-day rerun replaces it) and
     report rows, distinct operators and distinct quarters."""
-    path = write_snapshot(family_result(moves, family, as_of), out_root, family.dataset, as_of)
+    path = current_copy(spark, write_snapshot(family_result(moves, family, as_of), out_root, family.dataset, as_of))
     summary = run_summary(spark.read.parquet(path)).collect()[0].asDict()
     return {"path": path, **summary}
 
@@ -38,7 +38,7 @@ def run_all_families(spark: SparkSession, moves: DataFrame, out_root: str, as_of
     rows = spark.read.parquet(staged)
     done = {}
     for f in FAMILIES:
-        path = write_snapshot(family_from_windowed(rows, f), out_root, f.dataset, as_of)
+        path = current_copy(spark, write_snapshot(family_from_windowed(rows, f), out_root, f.dataset, as_of))
         done[f.dataset] = {"path": path, **run_summary(spark.read.parquet(path)).collect()[0].asDict()}
     return done
 
@@ -67,7 +67,7 @@ def run_income_statement(spark: SparkSession, moves: DataFrame, out_root: str, a
     """The one-pass statement: dated consolidated snapshot, one output per
     quarter in date order, and the run summary."""
     statement = income_statement(moves, as_of)
-    path = write_snapshot(statement, out_root, "income_statement", as_of)
+    path = current_copy(spark, write_snapshot(statement, out_root, "income_statement", as_of))
     stored = spark.read.parquet(path)
     outputs = write_by_period(stored, f"{out_root}/income_statement_by_period")
     summary = run_summary(stored).collect()[0].asDict()

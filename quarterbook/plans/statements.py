@@ -58,7 +58,8 @@ def _in(f: Family) -> str:
     return f"_in_{f.key}"
 
 
-def _look_back(as_of, years: int = LOOKBACK_YEARS) -> tuple[int, int]:
+def look_back(as_of, years: int = LOOKBACK_YEARS) -> tuple[int, int]:
+    """The first and the last year that the windows consider."""
     as_of = _as_date(as_of)
     return as_of.year - (years - 1), as_of.year
 
@@ -107,7 +108,7 @@ def window_flags(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_of=
     aggregate it is ranked in a single partition with one running count per
     family, all over the same ordering.
     """
-    first_year, last_year = _look_back(as_of, years)
+    first_year, last_year = look_back(as_of, years)
     accounts = [a for f in families for a in f.accounts]
     labels = period_labels(range(first_year, last_year + 1))
     per_period = (moves.where(F.expr(f"account IN ({_listed(accounts)}) AND period IN ({_listed(labels)}) "
@@ -122,6 +123,11 @@ def window_flags(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_of=
     return ranked.select("*", *[F.expr(f"{_has(f)} AND {_rank(f)} <= {int(n)} AS {_in(f)}") for f in families])
 
 
+def family_windows(moves: DataFrame, as_of=None, n: int = WINDOW_QUARTERS) -> DataFrame:
+    """One row per quarter of the look-back: ``period``, then for each family whether its window holds the quarter."""
+    return window_flags(moves, FAMILIES, as_of, n).select("period", *[_in(f) for f in FAMILIES])
+
+
 def latest_periods(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_of=None,
                    n: int = WINDOW_QUARTERS, years: int = LOOKBACK_YEARS) -> DataFrame:
     """For each family, the newest n quarters of the look-back (the as_of year
@@ -142,7 +148,7 @@ def latest_periods(moves: DataFrame, families: Sequence[Family] = FAMILIES, as_o
 
 def _windowed(moves: DataFrame, families: Sequence[Family], as_of, n: int) -> DataFrame:
     flags = window_flags(moves, families, as_of, n).select("period", *[_in(f) for f in families])
-    agg = family_aggregate(moves.where(F.col("entity_id").isNotNull()), families, _look_back(as_of))
+    agg = family_aggregate(moves.where(F.col("entity_id").isNotNull()), families, look_back(as_of))
     # at most 20 rows (five years of quarters): a broadcast bounded by construction
     joined = agg.join(F.broadcast(flags), on="period", how="inner")
     keep = " OR ".join(f"({_in(f)} AND {_has(f)})" for f in families)

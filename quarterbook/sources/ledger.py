@@ -8,7 +8,9 @@ year and quarter, so later jobs prune quarters and never parse text again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,11 +36,6 @@ CLEAN_LEDGER_COLUMNS = ("entity_id", "account", "opening", "closing", "movement"
                         "year", "quarter", "source_file", "member", "landed_at")
 
 
-def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw ledger lines stored as Parquet."""
-    return spark.read.parquet(path)
-
-
 def movement_columns(lines: DataFrame) -> dict:
     """Typed columns of a raw line: id, account, balances, movement, quarter."""
     opening = lenient_amount("vl_saldo_inicial")
@@ -54,9 +51,9 @@ def movement_columns(lines: DataFrame) -> dict:
     }
 
 
-def movements(lines: DataFrame, keep_unidentified: bool = False) -> DataFrame:
+def movements(lines: DataFrame, keep_unidentified: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """The narrow movement table used by aggregations: entity_id, account,
-    movement, period, year, quarter.
+    movement, period, year, quarter, and the raw columns named in ``also``.
 
     Lines whose id cleans to nothing are dropped unless ``keep_unidentified``
     (the quarter windows count such lines, the statements do not).
@@ -64,24 +61,24 @@ def movements(lines: DataFrame, keep_unidentified: bool = False) -> DataFrame:
     c = movement_columns(lines)
     out = lines.select(c["entity_id"].alias("entity_id"), c["account"].alias("account"),
                        c["movement"].alias("movement"), F.col("period"),
-                       c["year"].alias("year"), c["quarter"].alias("quarter"))
+                       c["year"].alias("year"), c["quarter"].alias("quarter"), *also)
     if not keep_unidentified:
         out = out.where(F.col("entity_id").isNotNull())
     return out
 
 
-def clean_ledger(lines: DataFrame) -> DataFrame:
-    """Every raw line whose id survives cleaning, as a typed movement; repeated
-    lines are kept. Summing movement per (entity_id, period, account) gives the
+def clean_ledger(lines: DataFrame, keep_unidentified: bool = False) -> DataFrame:
+    """Every raw line whose id survives cleaning (or every line, on request), as
+    a typed movement; repeated lines are kept. Summing movement per (entity_id, period, account) gives the
     account values the statement jobs use."""
     c = movement_columns(lines)
-    return (lines.select(
+    cleaned = lines.select(
         c["entity_id"].alias("entity_id"), c["account"].alias("account"),
         c["opening"].alias("opening"), c["closing"].alias("closing"),
         c["movement"].alias("movement"), F.col("period"),
         c["year"].alias("year"), c["quarter"].alias("quarter"),
         F.col("source_file"), F.col("member"), F.col("landed_at"))
-        .where(F.col("entity_id").isNotNull()))
+    return cleaned if keep_unidentified else cleaned.where(F.col("entity_id").isNotNull())
 
 
 def store_clean_ledger(clean: DataFrame, path: str) -> str:
@@ -94,8 +91,3 @@ def store_clean_ledger(clean: DataFrame, path: str) -> str:
     (clean.hint("rebalance", "year", "quarter")
      .write.mode("overwrite").partitionBy("year", "quarter").parquet(path))
     return path
-
-
-def read_clean_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The stored cleaned ledger; filters on year and quarter prune partitions."""
-    return spark.read.parquet(path)

@@ -1,8 +1,9 @@
 """Dated snapshots and per-quarter outputs.
 
-A job's result is stored as ``<root>/<dataset>_<dd_mm_yyyy>`` (a Parquet
-folder); a rerun on the same day replaces that day's snapshot and leaves the
-other days alone. Consumers pick, per dataset, the snapshot whose name carries
+A job's result is stored as ``<root>/<dataset>_<dd_mm_yyyy>``. Each run on a
+day writes a new numbered copy inside that folder, and the newest finished copy
+counts: a rerun replaces the day's snapshot once it is complete, and one that
+dies leaves the copy before it in place. Consumers pick, per dataset, the snapshot whose name carries
 the newest date: names without a real date rank lowest, ties go to the
 greatest path, and modification times never matter.
 """
@@ -20,6 +21,9 @@ from ..functions import date_stamp, parse_period, safe_partition_label, snapshot
 from ..session import list_dir
 
 
+COPY = "copy_"
+
+
 def stamp(as_of: dt.date) -> str:
     return as_of.strftime("%d_%m_%Y")
 
@@ -29,12 +33,28 @@ def snapshot_path(root: str, dataset: str, as_of: dt.date) -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, dataset: str, as_of: dt.date) -> str:
-    """Store a result as ``<dataset>_<dd_mm_yyyy>``, replacing that day's copy."""
+    """Store a result as the newest copy of ``<dataset>_<dd_mm_yyyy>``; returns
+    that folder, which ``current_copy`` and ``load_latest_snapshot`` read."""
     path = snapshot_path(root, dataset, as_of)
-    df.write.mode("overwrite").parquet(path)
+    number = max(_copies(df.sparkSession, path), default=0) + 1
+    df.write.parquet(f"{path}/{COPY}{number}")
     return path
 
 
+def _copies(spark: SparkSession, path: str) -> list[int]:
+    numbers = (name.removeprefix(COPY) for name in list_dir(spark, path) if name.startswith(COPY))
+    return sorted((int(n) for n in numbers if n.isdigit()), reverse=True)
+
+
+def current_copy(spark: SparkSession, path: str) -> str | None:
+    """The newest finished copy of a snapshot, or None. Spark's success mark ends a
+    copy; a snapshot written as a plain Parquet folder is its own copy."""
+    for folder in [f"{path}/{COPY}{number}" for number in _copies(spark, path)] + [path]:
+        if "_SUCCESS" in list_dir(spark, folder):
+            return folder
+    return None
+
+
 def snapshot_dates(catalog: DataFrame, col: str = "path") -> DataFrame:
     """Adds snapshot_date (first dd_mm_yyyy in the name when it is a real
     date, else NULL) and its stamp."""
@@ -95,9 +115,9 @@ def load_latest_snapshot(spark: SparkSession, root: str, dataset: str) -> DataFr
         return (0, dt.date.min, n)
 
     for name in sorted(names, key=rank, reverse=True):
-        path = f"{root.rstrip('/')}/{name}"
-        if "_SUCCESS" in list_dir(spark, path):
-            return spark.read.parquet(path)
+        copy = current_copy(spark, f"{root.rstrip('/')}/{name}")
+        if copy is not None:
+            return spark.read.parquet(copy)
     raise FileNotFoundError(f"no finished snapshot of dataset {dataset!r} under {root}")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import run_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -23,3 +25,14 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", **options)
         opts.update(options)
         return spark.read.options(**opts).csv(path)
     return spark.read.format(fmt).options(**options).load(path)
+
+
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """The rows written to a new folder under the shared folder and read back.
+
+    They are computed once however often they are used, survive lost executors,
+    and later joins know their size.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
