@@ -125,6 +125,11 @@ def enriched_ledger_from_registry_files(spark: SparkSession, tables_dir: str) ->
     return enrichment.enriched_ledger(read_table(spark, tables_dir, "ledger_lines"), registry.parse_deliveries(newest))
 
 
+def scan_registry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of every registry file delivered so far, each file read by its own header."""
+    return registry.scan_deliveries(read_table(spark, tables_dir, "registry_files"))
+
+
 def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who was registered when, under which trade name and modality."""
     return registrations.registry_history(read_table(spark, tables_dir, "registry_files"))

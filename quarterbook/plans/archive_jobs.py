@@ -1,10 +1,10 @@
 """Jobs that start from landed archives and write their results.
 
-The archives are parsed once: each is validated in full before any of its
-rows is emitted, and the parse writes the raw lines and one status row per
-archive (read, unreadable, without CSV, or discarded for a malformed line,
-with member and line counts). Later steps read the stored lines, so the
-archives are never unzipped twice and the lineage to the parse is cut.
+Each archive is validated in full before any of its rows is emitted: a first
+pass writes one status row per archive (read, unreadable, without CSV, or
+discarded for a malformed line, with member and line counts), a second one the
+raw lines of the sound archives. Later steps read the stored lines, which cuts
+the lineage to the archives.
 """
 
 from __future__ import annotations
@@ -24,14 +24,12 @@ from .statements import income_statement
 
 def ingest_archives(spark: SparkSession, archives: DataFrame, out_root: str, members: str = "all",
                     validate: str = "read") -> dict:
-    """Parse the archives once into ``<out>/lines`` (raw text lines) and
-    ``<out>/status`` (one row per archive)."""
-    parsed = arch.parse_archives(archives, members, validate, emit=("line", "status"))
-    staged = f"{out_root}/parsed"
-    parsed.write.mode("overwrite").partitionBy("kind").parquet(staged)
-    stored = spark.read.parquet(staged)
-    arch.lines_view(stored).write.mode("overwrite").parquet(f"{out_root}/lines")
-    arch.status_view(stored).write.mode("overwrite").parquet(f"{out_root}/status")
+    """Judge the archives into ``<out>/status`` (one row per archive, with a
+    digest of its bytes), then write the sound ones' raw text lines to ``<out>/lines``."""
+    parts = arch.archive_members(archives, members, validate)
+    arch.archive_verdicts(parts).write.mode("overwrite").parquet(f"{out_root}/status")
+    (arch.member_lines(parts, spark.read.parquet(f"{out_root}/status"))
+     .write.mode("overwrite").parquet(f"{out_root}/lines"))
     return {"lines": f"{out_root}/lines", "status": f"{out_root}/status"}
 
 

@@ -12,6 +12,7 @@ import csv
 import io
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,20 +22,30 @@ from pyspark.sql import functions as F
 from ..functions import null_tokens_to_null, strip
 from ..operators.relational import canonicalize_columns
 from ..plans.enrichment import REGISTRY_HEADER_RULES
+from . import delimited
+from .delimited import numbered_rows
+from .tables import read_headed_csv
+
+# Column of a delivered file: the start of its upper-cased header, or all of it.
+DELIVERY_PREFIXES = {"REGISTRO": "registro_operadora", "NOME_FANTASIA": "nome_fantasia", "MODALIDADE": "modalidade"}
+DELIVERY_HEADERS = {"CNPJ": "cnpj", "RAZAO_SOCIAL": "razao_social", "LOGRADOURO": "logradouro", "CIDADE": "cidade", "UF": "uf"}
+MISSING = 2**31   # beyond the end of any row
+ROWS_PER_BATCH = 8192
+DELIVERY_COLUMNS = ("registro_operadora", "cnpj", "razao_social", "nome_fantasia", "modalidade", "logradouro", "cidade", "uf")
 
 
 def scan_registry(spark: SparkSession, path: str) -> DataFrame:
-    """Read the registry CSV (text columns) and canonicalise the three headers.
+    """Read the registry's CSV file, or a folder of them, as text columns and canonicalise the three headers.
+
+    Each file's columns are found by its own header.
 
     The operator id is read as a whole number; a text that is not one gives
     NULL, which never joins.
     """
-    raw = (spark.read.options(header="true", sep=";", encoding="ISO-8859-1", quote='"', escape='"',
-                              inferSchema="false", multiLine="true")
-           .csv(path))
-    canon = canonicalize_columns(raw, REGISTRY_HEADER_RULES)
+    raw = read_headed_csv(spark, path, sep=";", encoding="ISO-8859-1", escape='"', multiLine="true",
+                          rename=lambda df: canonicalize_columns(df, REGISTRY_HEADER_RULES))
     ident = strip("REGISTRO_OPERADORA")
-    return canon.withColumn("REGISTRO_OPERADORA",
+    return raw.withColumn("REGISTRO_OPERADORA",
                             F.when(ident.rlike(r"^[0-9]+$"), ident.try_cast("bigint")))
 
 
@@ -82,3 +93,81 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     rows = files.select("delivered_on", "content").mapInArrow(
         parse, "delivered_on date, registro_operadora string, nome_fantasia string, modalidade string")
     return rows.select("delivered_on", *[null_tokens_to_null(c).alias(c) for c in names[1:]])
+
+
+def _delivered_rows(content: bytes) -> Iterator[list[str] | None]:
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="latin-1", newline="")
+    return (row for _, row in numbered_rows(text) if row != [])
+
+
+def delivery_places(header: list[str]) -> dict[str, int] | None:
+    """Where a file has each column of ``DELIVERY_COLUMNS``; None if two headers give the same one."""
+    places: dict[str, int] = {}
+    for place, name in enumerate(header):
+        upper = name.upper()
+        column = DELIVERY_HEADERS.get(upper) or next((c for p, c in DELIVERY_PREFIXES.items() if upper.startswith(p)), None)
+        if column in places:
+            return None
+        if column is not None:
+            places[column] = place
+    return places
+
+
+def delivery_problem(content: bytes) -> str | None:
+    """Why a delivered file is rejected: ``repeated_column``, ``extra_fields`` or ``open_quote``; None if it is sound."""
+    rows = _delivered_rows(content)
+    header = next(rows, [])
+    if header is None:
+        return "open_quote"
+    extra = False
+    for row in rows:
+        if row is None:
+            return "open_quote"
+        extra = extra or len(row) > len(header)
+    return "repeated_column" if delivery_places(header) is None else "extra_fields" if extra else None
+
+
+def _by_value() -> None:
+    for module in (sys.modules[__name__], delimited):
+        cloudpickle.register_pickle_by_value(module)
+
+
+def rejected_deliveries(files: DataFrame) -> DataFrame:
+    """(file_path, delivered_on, problem) of every delivered file that ``scan_deliveries`` leaves out."""
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problems = [delivery_problem(content.as_py() or b"") for content in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(problems, pa.string())],
+                                             names=["file_path", "delivered_on", "problem"])
+
+    _by_value()
+    return (files.select("file_path", "delivered_on", "content")
+            .mapInArrow(judged, "file_path string, delivered_on date, problem string").where("problem IS NOT NULL"))
+
+
+def scan_deliveries(files: DataFrame) -> DataFrame:
+    """Every data row of every delivered registry file (file_path, delivered_on, content), all columns as text.
+
+    A file is checked as a whole before any of its rows is passed on, and its
+    columns are found by its own header; columns that it lacks are NULL, as are
+    empty fields. ``rejected_deliveries`` lists the files left out.
+    """
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, day, value in zip(*batch.columns):
+                content = value.as_py() or b""
+                if delivery_problem(content) is not None:
+                    continue
+                rows = _delivered_rows(content)
+                places = delivery_places(next(rows, []))
+                order = [places.get(name, MISSING) for name in DELIVERY_COLUMNS]
+                while part := list(islice(rows, ROWS_PER_BATCH)):
+                    columns = zip(*([row[i] if i < len(row) else None for i in order] for row in part))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path.as_py()] * len(part), pa.string()), pa.array([day.as_py()] * len(part), pa.date32()),
+                         *(pa.array(c, pa.string()) for c in columns)], names=["file_path", "delivered_on", *DELIVERY_COLUMNS])
+
+    _by_value()
+    schema = "file_path string, delivered_on date, " + ", ".join(f"{name} string" for name in DELIVERY_COLUMNS)
+    rows = files.select("file_path", "delivered_on", "content").mapInArrow(parsed, schema)
+    return rows.select("file_path", "delivered_on", *[null_tokens_to_null(c).alias(c) for c in DELIVERY_COLUMNS])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_dir
@@ -16,14 +19,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_headed_csv(spark: SparkSession, path: str, rename: Callable[[DataFrame], DataFrame] = lambda df: df,
+                    **options) -> DataFrame:
+    """A CSV file or a folder of them, each file's columns matched by its own header.
+
+    Spark applies one header to all files that it reads together, so files are
+    read in groups that share their header; the groups are joined by column
+    name, after ``rename``, with NULL where a file lacks a column. Headers are
+    read one small job a file.
+    """
+    settings = {"header": "true", "quote": '"', "enforceSchema": "false"} | options
+    groups: dict[tuple[str, ...], list[str]] = {}
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    for row in files.orderBy("path").toLocalIterator():
+        header = spark.read.options(**settings | {"inferSchema": "false"}).csv(row.path).columns
+        groups.setdefault(tuple(header), []).append(row.path)
+    parts = [rename(spark.read.options(**settings).csv(paths)) for paths in groups.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """A headed table with its own types (Parquet) or inferred types (CSV)."""
-    if fmt == "parquet":
-        return spark.read.parquet(path)
+    """A headed table with its own types (Parquet) or inferred types (CSV).
+
+    Where CSV files of one folder give a column different types, it is text.
+    """
     if fmt == "csv":
-        opts = {"header": "true", "inferSchema": "true", "escape": '"'}
-        opts.update(options)
-        return spark.read.options(**opts).csv(path)
+        return read_headed_csv(spark, path, **{"inferSchema": "true", "escape": '"'} | options)
     return spark.read.format(fmt).options(**options).load(path)
 
 

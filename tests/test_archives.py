@@ -193,3 +193,38 @@ def test_damaged_data_long_fields_and_repeated_member_names(spark):
     assert sorted(r.reg_ans for r in _lines(spark, items).collect()) == ["300001", "300002", "300003"]
     status = {r.archive_path: r.status for r in archives.archive_ingest_status(_frame(spark, items)).collect()}
     assert status == {"2024/1T2024.zip": "unreadable", "2024/2T2024.zip": "ok", "2024/3T2024.zip": "ok"}
+
+
+def test_open_quote_discards_its_archive_and_is_located(spark):
+    row = '300001;2024-03-31;311;"a\r\nb";1,00;2,00'   # takes two lines
+    sound = _csv(HEADER, [row, row])
+    extra = _csv(HEADER, [row, row + ";9;9", row])
+    quote = _csv(HEADER, [row, row + ";9", row.replace('b"', "b"), row.replace('"', "")])
+    few = _csv(HEADER.replace("VL_SALDO_FINAL", "OUTRO"), [row])
+    items = [("2024/1T2024.zip", _zip({"a.csv": sound, "b.CSV": quote})), ("2024/2T2024.zip", _zip({"a.csv": extra})),
+             ("2024/3T2024.zip", _zip({"a.csv": sound, "few.csv": few})), ("2024/4T2024.zip", b"no archive")]
+    frame = _frame(spark, items)
+    status = {r.archive_path: r.status for r in archives.archive_ingest_status(frame).collect()}
+    assert [status[path] for path, _ in items] == ["bad_line", "bad_line", "ok", "unreadable"]
+    assert {r.period for r in archives.scan_ledger_archives(frame).collect()} == {"3T2024"}
+    assert {tuple(r) for r in archives.archive_member_defects(frame).collect()} == {
+        ("2024/1T2024.zip", "b.CSV", "extra_fields", 4, "1"), ("2024/1T2024.zip", "b.CSV", "open_quote", 6, None),
+        ("2024/2T2024.zip", "a.csv", "extra_fields", 4, "2"),
+        ("2024/3T2024.zip", "few.csv", "missing_column", 1, "VL_SALDO_FINAL")}
+
+
+def test_members_of_one_archive_are_dealt_out(spark):
+    member = _csv(HEADER, ["300001;2024-03-31;311;X;1,00;2,00"])
+    stored = io.BytesIO()
+    with zipfile.ZipFile(stored, "w") as zf:   # not compressed
+        zf.writestr("0.csv", member)
+    frame = _frame(spark, [("2024/1T2024.zip", _zip({f"{k}.csv": member for k in range(40)})), ("2024/2T2024.zip", stored.getvalue())])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        tasks = archives.archive_members(frame).where("archive_path = '2024/1T2024.zip'").select(F.spark_partition_id())
+        assert tasks.distinct().count() > 1
+    finally:
+        spark.conf.set(setting, before)
+    assert archives.scan_ledger_archives(frame).count() == 41
