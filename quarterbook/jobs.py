@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from .functions import period_labels, period_year
 from .operators import relational
-from .plans import (audit, cleaning, enrichment, market, operating, profiling, quality, registrations,
-                    revisions, snapshot_runs, statements)
+from .plans import (audit, cleaning, enrichment, market, operating, profiling, quality, range_summaries,
+                    registrations, revisions, snapshot_runs, statements)
 from .plans.families import (ENRICHMENT_YEARS, FAMILIES, FINANCIAL_EQUITY, OPERATING_ADJUSTMENT,
                              OTHER_OPERATING, PLAN_RESULT, STATEMENT_HEADLINE, TAXES_PROFIT_SHARING)
 from .session import ensure_checkpoint_dir, run_dir
-from .sources import archives, ledger, registry, snapshots
+from .sources import archives, ledger, registry, snapshots, stored_ledger
 from .sources.ledger import movements
 from .sources.tables import read_table
 
@@ -343,6 +343,14 @@ def net_result_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.net_result_bridge(_moves(spark, tables_dir))
 
 
+def quarter_range_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, operators, movement and quartiles of every range of quarters, from stored summaries."""
+    root = run_dir(spark, "range_summaries")
+    stored_ledger.refresh_stored_ledger(read_table(spark, tables_dir, "ledger_lines"), root)
+    range_summaries.refresh_summaries(spark, root)
+    return range_summaries.range_summaries(range_summaries.read_summaries(spark, root))
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, operators and quarters of the income statement."""
     return relational.run_summary(income_statement(spark, tables_dir))
