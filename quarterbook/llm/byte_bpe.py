@@ -4,16 +4,14 @@ A word starts as the ranks of its single bytes; a fold merges, step by step,
 the adjacent pair that gives the lowest rank, the leftmost one first. Since
 every part is a token itself, the literal rank map goes from two parts' ranks
 to the rank of both together. The most frequent distinct words of the corpus
-are encoded once and travel as a literal map too; any other word is folded
-where it stands.
+are encoded once and travel as a table too; any other word is folded where it
+stands.
 """
 
 from __future__ import annotations
 
 import json
-import zlib
 from collections import defaultdict
-from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -25,19 +23,24 @@ from quarterbook.llm.corpus import stored, whole_text
 from quarterbook.llm.line_rules import let
 from quarterbook.llm.ranks import SPLIT_PATTERN, load_ranks
 
-FREQUENT_WORDS = 250_000   # bounds what every task holds
-BUCKETS = 1 << 16
+FREQUENT_WORDS = 500_000   # bounds what every task holds
+BUCKETS = 1 << 18
 # White space as Unicode defines it; Java's \s stands for ASCII only.
 SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 JAVA_PATTERN = (SPLIT_PATTERN.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]"))
 
 
-def literal_map(entries: Iterable[tuple[str, str]]) -> Column:
-    """A constant array of small maps; an entry's place is the CRC-32 of its key."""
-    buckets: list[dict] = [{} for _ in range(BUCKETS)]
-    for key, value in entries:
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = value
-    return F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False)), "array<map<string,string>>")
+def word_table(words: DataFrame) -> Column:
+    """The rows (word, ids) as one array of small maps; an entry's place is the CRC-32 of its word.
+
+    The array is the result of a scalar subquery: it reaches the tasks without
+    being spelt out in the plan.
+    """
+    spread = words.groupBy((F.crc32("word") % BUCKETS).alias("bucket")).agg(
+        F.collect_list(F.struct("word", "ids")).alias("entries"))
+    every = words.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket")).join(spread, "bucket", "left")
+    rows = every.agg(F.sort_array(F.collect_list(F.struct("bucket", "entries"))).alias("rows"))
+    return rows.select(F.transform("rows", lambda row: F.map_from_entries(row["entries"]))).scalar()
 
 
 def look_up(table: Column, key: Column) -> Column:
@@ -128,14 +131,14 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, frequent_words: int = FR
 
     counted = docs.select(F.explode(split).alias("word")).groupBy("word").count()
     frequent = stored(counted.orderBy(F.desc("count"), "word").limit(frequent_words).select("word"), "frequent_words")
-    spread = frequent.repartition(16, "word").select(
-        "word", let(ranks, lambda table: encode_word(F.col("word"), table)).alias("ids"))
-    known = literal_map(((r.word, r.ids) for r in spread.collect()))
-
-    # bound once, so that the plan holds the map once
-    ids = let(ranks, lambda table: F.array_join(
-        F.transform(split, lambda w: F.coalesce(look_up(known, w), encode_word(w, table))), " "))
-    encoded = docs.select(F.col(id_col).alias("doc_id"), ids.alias("ids"))
+    encoded_words = stored(frequent.repartition(16, "word").select(
+        "word", let(ranks, lambda table: encode_word(F.col("word"), table)).alias("ids")), "encoded_words")
+
+    # bound once, so that the plan holds each table once
+    ids = let(F.col("known"), lambda done: let(ranks, lambda table: F.array_join(
+        F.transform("words", lambda w: F.coalesce(look_up(done, w), encode_word(w, table))), " ")))
+    texts = docs.select(F.col(id_col).alias("doc_id"), split.alias("words"), word_table(encoded_words).alias("known"))
+    encoded = texts.select("doc_id", ids.alias("ids"))
     each = F.when(F.col("ids") == "", F.array().cast("array<int>")).otherwise(F.split("ids", " ").cast("array<int>"))
     pieces = F.transform("each", lambda i: F.get(tokens, i))
     return encoded.withColumn("each", each).select(
