@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions import period_labels, period_year
 from .operators import relational
 from .plans import (audit, cleaning, enrichment, market, operating, profiling, quality, range_summaries,
-                    registrations, revisions, snapshot_runs, statements)
+                    registrations, revisions, settlement, snapshot_runs, statements)
 from .plans.families import (ENRICHMENT_YEARS, FAMILIES, FINANCIAL_EQUITY, OPERATING_ADJUSTMENT,
                              OTHER_OPERATING, PLAN_RESULT, STATEMENT_HEADLINE, TAXES_PROFIT_SHARING)
 from .session import ensure_checkpoint_dir, run_dir
@@ -135,6 +135,21 @@ def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registrations.registry_history(read_table(spark, tables_dir, "registry_files"))
 
 
+def missing_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered operators that owe a quarter's filing."""
+    history = registrations.registry_history(read_table(spark, tables_dir, "registry_files"))
+    return registrations.missing_filings(read_table(spark, tables_dir, "ledger_lines"), history)
+
+
+def settle_operator_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched-movement sheet with settled names and modalities, its operating result published from it."""
+    history = registrations.registry_history(read_table(spark, tables_dir, "registry_files"))
+    settled = settlement.settle_attributes(read_table(spark, tables_dir, "operator_movements"), history)
+    ensure_checkpoint_dir(spark)
+    done = settlement.publish_settled_result(spark, settled, run_dir(spark, "settled"))
+    return spark.read.parquet(done["sheet"])
+
+
 def income_statement_as_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The income statement with the attributes registered at each quarter's end."""
     return registrations.as_registered(income_statement(spark, tables_dir), registry_history(spark, tables_dir))
@@ -315,6 +330,11 @@ def ledger_quality_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.ledger_quality_by_member(_lines(spark, tables_dir))
 
 
+def uncounted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filed income and expense accounts that the statement never counts."""
+    return quality.uncounted_accounts(_lines(spark, tables_dir))
+
+
 def balance_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening balances that differ from the closing balance of the quarter before."""
     return quality.balance_continuity(ledger.clean_ledger(_lines(spark, tables_dir)))

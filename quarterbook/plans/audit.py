@@ -9,6 +9,8 @@ of the rest - and fails the run before any output is written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,13 @@ class AttributeConflict(ValueError):
         super().__init__("\n".join(lines))
 
 
-def sheet_attributes(sheet: DataFrame) -> DataFrame:
+def sheet_attributes(sheet: DataFrame, also: Sequence = ()) -> DataFrame:
     """entity_id (whole-number id, NULL when unreadable) and the two attributes,
-    stripped with blank as NULL, from the enriched-movement sheet."""
+    stripped with blank as NULL, from the enriched-movement sheet, and the
+    columns in ``also``."""
     return sheet.select(whole_number_id("registro_operadora").alias("entity_id"),
                         blank_to_null("nome_fantasia").alias("trade_name"),
-                        blank_to_null("modalidade").alias("modality"))
+                        blank_to_null("modalidade").alias("modality"), *also)
 
 
 def attribute_audit(attrs: DataFrame, key: str = "entity_id", fields=AUDIT_FIELDS) -> DataFrame:

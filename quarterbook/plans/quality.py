@@ -8,11 +8,15 @@ into a quarantine table with a reason and the cleaned ledger of the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import MONEY, account_code, blank_to_null, entity_id, lenient_amount_valid
-from ..sources.ledger import clean_ledger, store_clean_ledger
+from ..functions.periods import UNPARSED_YEAR
+from ..sources.ledger import clean_ledger, movements, store_clean_ledger
+from .families import statement_accounts
 
 QUARANTINE_COLUMNS = ("source_file", "member", "landed_at", "period", "reg_ans", "cd_conta_contabil",
                       "vl_saldo_inicial", "vl_saldo_final")
@@ -171,3 +175,26 @@ def account_rollup_check(moves: DataFrame) -> DataFrame:
     return sums.join(below, on=[*key, "account"]).select(
         *key, "account", "movement", "children", "children_movement",
         (F.col("movement") - F.col("children_movement")).cast(MONEY).alias("difference"))
+
+
+def uncounted_accounts(lines: DataFrame) -> DataFrame:
+    """Income and expense accounts that operators file but the statement never counts.
+
+    Accounts below a statement account are part of it and accounts above one
+    are its totals; every other account starting with 3, 4 or 6 is listed, with
+    its most frequent description and what was filed under it.
+    """
+    counted = statement_accounts()
+    moves = movements(lines, also=("descricao",))
+    account = F.col("account")
+    below = reduce(Column.__or__, [account.startswith(code) for code in counted])
+    above = account.isin(sorted({code[:n] for code in counted for n in range(1, len(code))}))
+    loose = moves.where(account.substr(1, 1).isin("3", "4", "6") & ~below & ~above)
+    order = F.struct(F.coalesce("year", F.lit(UNPARSED_YEAR)), "quarter", "period")
+    totals = loose.groupBy("account").agg(
+        F.min_by("period", order).alias("first_period"), F.max_by("period", F.struct("year", "quarter", "period")).alias("last_period"),
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("entity_id").alias("filers"), F.sum("movement").cast(MONEY).alias("movement"))
+    described = loose.groupBy("account", "descricao").count().groupBy("account").agg(
+        F.min_by("descricao", F.struct(-F.col("count"), "descricao")).alias("description"))
+    return totals.join(described, "account").select(
+        "account", "description", "first_period", "last_period", "lines", "filers", "movement")
