@@ -1,8 +1,10 @@
 """Line-first cleaning of documents, in built-in expressions only.
 
-Every line is judged on its own: lines of symbols, menus, shouting and stock
-phrases fail. A document is rejected when the failed lines hold too many of
-its words, or when it is too short or repeats itself.
+Every line is judged by rules of punctuation, navigation and boilerplate:
+lines of symbols, piled-up end marks, menus, shouting and stock phrases fail,
+and so do short lines without an end mark where several follow one another.
+A document is rejected when the failed lines hold too many of its words, or
+when it is too short or repeats itself.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from quarterbook.llm.corpus import WHITE_SPACE, whole_text
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 WINDOW = 8
+MENU_ENTRIES = 5   # so many short lines without an end mark in a row are a menu
+ENTRY = r"^\s*[^\s.!?:;,\u2026\u3002\uFF01\uFF1F\u061F\u0964](?:.{0,38}[^\s.!?:;,\u2026\u3002\uFF01\uFF1F\u061F\u0964])?\s*$"
 # Phrases of notices and controls around a text, in lower case.
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
                "enable javascript", "click here", "sign up", "log in", "skip to content", "back to top")
@@ -65,17 +69,39 @@ def repeated_words(words: Column) -> Column:
 
 
 def failed_line(line: Column) -> Column:
-    """Whether a line is symbols, a menu, shouting or a stock phrase instead of prose.
+    """Whether a line by itself is symbols, end marks, a menu, shouting or a stock phrase instead of prose.
 
     Counts are held against the line's bytes, at about six to a word: a symbol
-    for every second word or a bar for every fourth is too many.
+    for every second word, a bar for every fourth or a piled-up end mark for
+    every sixth is too many. Shouting has capitals and no other letters, so
+    scripts without capitals never shout.
     """
     size = F.octet_length(line)
     symbols = let(count_of(line, SYMBOLS), lambda n: (n >= 3) & (12 * n > size))
+    piled = line.rlike("[!?]{3}") & let(
+        size - F.octet_length(F.regexp_replace(line, "[!?]{2,}", "")), lambda n: 36 * n > size)
     menu = let(count_of(line, "|"), lambda n: (n >= 2) & (24 * n > size))
-    shouting = ~line.rlike("[a-z]") & line.rlike("[A-Z]{2}") & (size > 20)
+    shouting = ~line.rlike(r"[\p{Ll}\p{Lo}]") & line.rlike(r"\p{Lu}{2}") & (size > 20)
     stock = (size < 120) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return symbols | menu | shouting | stock
+    return symbols | piled | menu | shouting | stock
+
+
+def menu_entries(lines: Column) -> Column:
+    """Per line, "m" if it belongs to a menu with one entry to a line, else another character.
+
+    Lines become one character each, so that a run of entries is a pattern
+    around each of them.
+    """
+    marks = F.array_join(F.transform(lines, lambda x: F.when(x.rlike(ENTRY), "e").otherwise("-")), "")
+    others = range(MENU_ENTRIES)
+    inside = "|".join(f"(?<=e{{{k}}})e(?=e{{{MENU_ENTRIES - 1 - k}}})" for k in others)
+    return F.split(F.regexp_replace(marks, inside, "m"), "")
+
+
+def good_lines(lines: Column) -> Column:
+    """The lines that pass every rule, in their order."""
+    return let(menu_entries(lines), lambda marks: F.filter(
+        lines, lambda line, k: ~failed_line(line) & (F.get(marks, k) != "m")))
 
 
 def judge(docs: DataFrame, most_lost: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,13 +117,13 @@ def judge(docs: DataFrame, most_lost: float = 0.3, id_col: str = "doc_id", text_
     text = whole_text(text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), split_words(text).alias("words"),
                        F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "").alias("lines"))
-    good = F.filter("lines", lambda line: ~failed_line(line))
     counted = rows.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
         letters_of(F.col("words")).cast("long").alias("word_chars"),
         count_of(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"), "text", "lines", good.alias("good"))
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"), "text", "lines",
+        good_lines(F.col("lines")).alias("good"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = letters_of(split_words(F.array_join("good", " ")))
     lost = F.when(F.size("good") == F.size("lines"), 0.0).otherwise(1 - left / F.col("word_chars"))

@@ -3,7 +3,7 @@
 Each HTTP response of a crawl gives two WARC records. The metadata record
 holds the response's headers, title and links as JSON; the conversion record
 holds the page's text. Both name the response they refer to and carry its
-address, date and digest.
+address, date and digest. Chunked and compressed bodies are decoded first.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,6 +43,58 @@ def parse_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return lines[0], pairs, body
 
 
+def unchunked(body: bytes) -> bytes:
+    """The payload of a chunked body; of a damaged one, what precedes the damage."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].partition(b";")[0], 16)
+        except ValueError:
+            break
+        if size <= 0:
+            break
+        parts.append(body[end + 2:end + 2 + size])
+        at = end + 4 + size
+    return b"".join(parts)
+
+
+def inflated(data: bytes) -> bytes:
+    """Gzip members, a zlib stream or bare deflate data unpacked; of a damaged body, what precedes the damage."""
+    whole = []
+    bare = data[:2] != b"\x1f\x8b" and (data[:1] or b"\0")[0] & 15 != 8
+    while data:
+        stream, at = zlib.decompressobj(-15 if bare else 47), 0
+        try:
+            while at < len(data) and not stream.eof:
+                whole.append(stream.decompress(data[at:at + 65536]))
+                at += 65536
+        except zlib.error:
+            break
+        data = stream.unused_data + data[at:] if stream.eof else b""
+    return b"".join(whole)
+
+
+def payload(headers: list[tuple[str, str]], body: bytes) -> tuple[bytes, bytes]:
+    """The body without its transfer encoding, and the page in it without its content encoding.
+
+    A page in an encoding other than gzip and deflate counts as empty.
+    """
+    named = lambda header: [part.strip().lower() for name, value in headers if name.lower() == header
+                            for part in value.split(",")]
+    transfer = named("transfer-encoding")
+    if "chunked" in transfer:
+        body = unchunked(body)
+    if {"gzip", "x-gzip", "deflate"} & set(transfer):
+        body = inflated(body)
+    page = body
+    for coding in reversed(named("content-encoding")):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            page = inflated(page)
+        elif coding not in ("", "identity"):
+            page = b""
+    return body, page
+
+
 def plain_text(page: str) -> str:
     """Visible text, one line per block element."""
     text = html.unescape(TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
@@ -49,14 +102,15 @@ def plain_text(page: str) -> str:
 
 
 def derive(record_id: str, message: bytes) -> list[tuple[str, str, str, str, bytes]]:
-    """(record type, record id, content type, digest of the response's body, block) of both derivatives."""
+    """(record type, record id, content type, digest of the response's payload, block) of both derivatives."""
     status, headers, body = parse_response(message)
+    body, content = payload(headers, body)
     kind = next((value for name, value in headers if name.lower() == "content-type"), "")
     named = CHARSET.search(kind)
     try:
-        page = body.decode(named[1] if named else "utf-8", "replace")
+        page = content.decode(named[1] if named else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     title = TITLE.search(page)
     links = [html.unescape(next(filter(None, found), "")) for found in LINKS.findall(HIDDEN.sub(" ", page))]
     facts = {"status": status, "headers": headers, "title": plain_text(title[1]) if title else None, "links": links}
@@ -93,9 +147,14 @@ def derivatives(responses: DataFrame) -> DataFrame:
 
 
 def record_bytes(records: DataFrame) -> DataFrame:
-    """(record_id, record): each derivative as the bytes of a WARC 1.1 record."""
+    """(record_id, record): each derivative as the bytes of a WARC 1.1 record.
+
+    The extension field WARC-Source-Payload-Digest holds the digest of the
+    payload that the record was derived from.
+    """
     fields = [("WARC-Type", "record_type"), ("WARC-Record-ID", "record_id"), ("WARC-Refers-To", "refers_to"),
               ("WARC-Target-URI", "target_uri"), ("WARC-Date", "warc_date"), ("WARC-Block-Digest", "block_digest"),
+              ("WARC-Source-Payload-Digest", "source_digest"),
               ("Content-Type", "content_type"), ("Content-Length", "content_length")]
     lines = [F.concat(F.lit(f"{name}: "), F.col(column).cast("string"), F.lit("\r\n")) for name, column in fields]
     head = F.concat(F.lit("WARC/1.1\r\n"), *(F.coalesce(line, F.lit("")) for line in lines), F.lit("\r\n"))

@@ -48,3 +48,21 @@ def test_verdicts(spark):
     assert {i for i, r in got.items() if r.kept} == {1, 2, 6, None}
     assert got[2].clean_text == got[6].clean_text == "\n".join(prose)
     assert judge(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_punctuation_menus_and_scripts(spark):
+    prose, menu = "\n".join(PROSE), "\n".join(["Home", "News", "Our shop", "Opening hours", "Contact", "Imprint"])
+    russian = "\u041f\u0430\u0440\u043e\u043c \u0432\u044b\u0448\u0435\u043b \u0438\u0437 \u0433\u0430\u0432\u0430\u043d\u0438 \u043d\u0430 \u0440\u0430\u0441\u0441\u0432\u0435\u0442\u0435. " * 4
+    rows = [(1, menu + "\n" + prose), (2, menu * 5), (3, prose.replace(" ", " !!! ")), (4, russian + "NATO."),
+            (5, "\u8239\u5728\u9ece\u660e\u65f6\u79bb\u5f00 NATO \u65e7\u6e2f\u3002 " * 9 + " ".join("\u5929\u5730\u4eba\u98ce\u96e8\u5c71\u6c34\u706b\u6728\u91d1\u571f\u65e5\u6708")),
+            (6, "The ferry!!! " + prose.replace("\n", " ")), (7, "\n".join(["Four", "short", "lines", "here", prose])),
+            (8, russian.upper()), (9, "\n".join(["entry"] * 50_000))]
+    got = {r.doc_id: r for r in judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].clean_text == prose and got[1].kept
+    assert {i for i in got if got[i].lost_words > 0.3} == {2, 3, 8, 9}
+    assert got[7].clean_text == rows[6][1]
+
+
+def test_repeated_rows_each_get_their_verdict(spark):
+    rows = [(1, "\n".join(PROSE))] * 3
+    assert [r.kept for r in judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [True] * 3
