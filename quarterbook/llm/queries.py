@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm import (byte_bpe, collocations, exact_dedup, line_rules, mixing, packing, passages,
                              quality_model, resharding, search, simhash, toxicity)
-from quarterbook.llm.corpus import documents
+from quarterbook.llm.corpus import documents, whole_text
 from quarterbook.sources.tables import read_table
 
 
@@ -63,16 +63,18 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
-    """Every document's place in 16 shards of near equal bytes.
+    """Every document's place in 16 shards of near equal bytes, read from the shards as they were written.
 
     The table's data files are the old layout: a file belongs to the shard
     that its name's checksum gives.
     """
     file_shard = F.pmod(F.crc32(F.col("_metadata.file_name")), F.lit(shards)).cast("int")
-    docs = documents(spark, tables_dir).select("doc_id", "text", file_shard.alias("old_shard"))
-    out = resharding.reshard(docs, "old_shard", shards)
-    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                      F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    docs = documents(spark, tables_dir).select(
+        "*", file_shard.alias("file_shard"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    text = whole_text()
+    return resharding.resharded(docs, "file_shard", ["file", "row"], shards).select(
+        "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,19 +65,22 @@ def _before(rows: DataFrame, group: list[str], value: str) -> DataFrame:
     return summed.join(blocks, [*group, "block"]).withColumn("before", F.col("base") + F.col("within")).drop("base", "within")
 
 
-def reshard(docs: DataFrame, old_shard: str, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def reshard(docs: DataFrame, old_shard: str, shards: int = 16, id_col: str = "doc_id", text_col: str = "text",
+            address: list[str] | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, size, text_crc32, old_shard, shard, slot.
 
     A row's size is its text's UTF-8 bytes plus one. New shards hold equal
     shares of all bytes, up to the row that lies on a cut; ``slot`` numbers
     the rows of a shard from 0 without gaps. Null texts count as empty;
     repeated rows and null ids are placed like any other; a null old shard
-    counts as shard 0. An empty table gives an empty result.
+    counts as shard 0. An empty table gives an empty result. Columns named by
+    ``address`` come along as one struct, ``address``.
     """
     text = whole_text(text_col)
+    carried = [F.struct(*address).alias("address")] if address else []
     size = F.octet_length(text).cast("long") + 1
     rows = docs.select(F.col(id_col).alias("doc_id"), size.alias("size"), F.crc32(text).alias("text_crc32"),
-                       F.coalesce(F.col(old_shard).cast("int"), F.lit(0)).alias("old_shard"))
+                       F.coalesce(F.col(old_shard).cast("int"), F.lit(0)).alias("old_shard"), *carried)
     place = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BLOCKS))
     rows = rows.withColumn("block", (64 - F.floor(F.log2("size"))) * BLOCKS + place)
     rows = stored(rows, "reshard_rows")
@@ -92,18 +95,42 @@ def reshard(docs: DataFrame, old_shard: str, shards: int = 16, id_col: str = "do
     placed = stored(placed.where((middle >= F.col("low")) & (middle < F.col("high"))).drop("before", "low", "high")
                     .withColumn("one", F.lit(1)), "reshard_places")
     return _before(placed, ["shard"], "one").select("doc_id", "size", "text_crc32", "old_shard", "shard",
-                                                    F.col("before").cast("long").alias("slot"))
+                                                    F.col("before").cast("long").alias("slot"),
+                                                    *(["address"] if address else []))
 
 
-def rewrite_affected(docs: DataFrame, shard_col: str, old_shard_col: str) -> tuple[str, list[int]]:
+def rewrite_affected(docs: DataFrame, shard_col: str, old_shard_col: str,
+                     places: DataFrame | None = None) -> tuple[str, list[int]]:
     """Writes the shards whose rows change, one folder ``<shard_col>=<n>`` each, under a new shared folder.
 
     Returns the folder and the numbers of the shards to replace. Shards that
-    neither give nor get a row are not written.
+    neither give nor get a row are not written. ``places`` may hold the same
+    two columns where they are cheaper to read.
     """
-    moved = docs.where(~F.col(shard_col).eqNullSafe(F.col(old_shard_col))).select(
+    moved = (docs if places is None else places).where(~F.col(shard_col).eqNullSafe(F.col(old_shard_col))).select(
         F.explode(F.array(shard_col, old_shard_col)).alias("n")).dropna().distinct()
     affected = sorted(r.n for r in moved.collect())  # at most as many as there are shards
     folder = run_dir(docs.sparkSession, "reshard")
     docs.where(F.col(shard_col).isin(affected)).write.partitionBy(shard_col).parquet(folder)
     return folder, affected
+
+
+def resharded(docs: DataFrame, old_shard: str, address: list[str], shards: int = 16, id_col: str = "doc_id",
+              text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` as they lie after the shards that change were written anew.
+
+    ``address`` names columns that together tell every row apart, such as its
+    file and its number there; none may be null. Adds old_shard, shard and
+    slot, which replace columns of these names. Rows of shards that change are
+    read from their new files, the others from ``docs``. An empty table gives
+    an empty result.
+    """
+    added = ["old_shard", "shard", "slot"]
+    places = stored(reshard(docs, old_shard, shards, id_col, text_col, address).select("address", *added), "reshard_plan")
+    places = places.withColumnRenamed("address", "__address")
+    rows = docs.withColumn("__address", F.struct(*address)).drop(*added).join(places, "__address").drop("__address")
+    folder, affected = rewrite_affected(rows, "shard", "old_shard", places)
+    written = docs.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    if set(range(shards)) <= set(affected):
+        return written
+    return written.union(rows.where(~F.col("shard").isin(affected)))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from quarterbook.llm.resharding import cheapest_flow, reshard, rewrite_affected
+from quarterbook.llm.resharding import cheapest_flow, reshard, resharded, rewrite_affected
 
 
 def test_flow_moves_the_fewest_bytes():
@@ -49,3 +49,27 @@ def test_only_affected_shards_are_written(spark):
     folder, affected = rewrite_affected(docs, "shard", "old")
     assert affected == [0, 1]
     assert {r.doc_id for r in spark.read.parquet(folder).select(F.col("doc_id")).collect()} == {1, 2, 4}
+
+
+def test_rows_are_read_from_the_rewritten_shards(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([None, k, 7]), rng.choice([None, "", "same", "x" * rng.randint(0, 90)]), rng.choice([0, 0, 1]), k, "clash")
+            for k in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard int, row int, address string").repartition(3)
+    got = resharded(docs, "shard", ["row"], 4)
+    kept = ["doc_id", "text", "old_shard", "row", "address"]
+    assert Counter(tuple(r) for r in got.select(*kept).collect()) == Counter(rows)
+    slots, sizes = defaultdict(list), Counter()
+    for r in got.collect():
+        slots[r.shard].append(r.slot)
+        sizes[r.shard] += len(r.text or "") + 1
+    assert set(slots) == {0, 1, 2, 3} and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(sizes.values()) - min(sizes.values()) < 4 * 91
+    assert resharded(docs.limit(0), "shard", ["row"], 4).count() == 0
+
+
+def test_shards_that_already_fit_are_left_alone(spark):
+    rows = [(k, "abc", k % 2, k) for k in range(40)]
+    got = resharded(spark.createDataFrame(rows, "doc_id long, text string, old int, row int"), "old", ["row"], 2)
+    assert {(r.doc_id, r.shard) for r in got.collect()} == {(k, k % 2) for k in range(40)}
+    assert not any("reshard-" in name for name in got.inputFiles())
