@@ -97,6 +97,30 @@ def row_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total
 
 
+def ranking_quality(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The chance that a document of class 1 scores higher than one of class 0, ties counting half."""
+    ones, others = np.sort(scores[labels == 1]), scores[labels == 0]
+    if not len(ones) or not len(others):
+        return 0.5
+    above = 2 * len(ones) - np.searchsorted(ones, others, "left") - np.searchsorted(ones, others, "right")
+    return float(above.mean() / (2 * len(ones)))
+
+
+def cross_validated(rows: Rows, labels: np.ndarray, train: Callable[[Rows, np.ndarray], Callable[[Rows], np.ndarray]],
+                    folds: int = 5) -> float:
+    """Ranking quality of ``train`` on gathered rows, each scored by a model that never saw it.
+
+    Use it to compare a classifier's settings: ``gather`` gives labelled rows
+    that are not held out, so the held-out ones stay untouched for a final measure.
+    Near copies that fall into different folds flatter the result; drop them first.
+    """
+    fold, found = np.arange(len(labels)) % folds, []
+    for k in range(folds):
+        seen, unseen = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+        found.append(ranking_quality(train(take(rows, seen), labels[seen])(take(rows, unseen)), labels[unseen]))
+    return float(np.mean(found))
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

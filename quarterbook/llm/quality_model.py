@@ -73,7 +73,7 @@ class Machine(NamedTuple):
         return learning.sigmoid(self.margin(rows))
 
 
-def fit(rows: learning.Rows, labels: np.ndarray, rank: int = 8, passes: int = 8, step: float = 0.1,
+def fit(rows: learning.Rows, labels: np.ndarray, rank: int = 4, passes: int = 4, step: float = 0.1,
         decay: float = 1e-4, batch: int = 200, seed: int = 7) -> Machine:
     """Adaptive gradient descent on the logistic loss; without both classes, the share of the one there is."""
     size, rng = WORD_BUCKETS + BINS * STATISTICS, np.random.default_rng(seed)

@@ -47,7 +47,7 @@ def log_count_ratios(rows: learning.Rows, labels: np.ndarray, smoothing: float =
     return np.where(np.abs(ratio) > NOISE * error, ratio, 0.0)
 
 
-def fit(rows: learning.Rows, labels: np.ndarray, passes: int = 60, step: float = 0.05,
+def fit(rows: learning.Rows, labels: np.ndarray, passes: int = 120, step: float = 0.05,
         decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights per n-gram, ratio included, and the bias."""
     bias, weights = learning.log_odds(float(labels.sum()), len(labels)), np.zeros(BUCKETS)

@@ -96,3 +96,32 @@ def test_low_quality_documents_go(tables):
     truth = {r[0]: r[1] for r in known if None not in r}
     assert left.columns == docs.columns
     assert np.mean([truth[r.doc_id] for r in left.collect() if r.doc_id in truth]) > 0.97
+
+
+def test_ranking_quality_equals_all_pairs():
+    rng = np.random.default_rng(2)
+    scores, labels = rng.integers(0, 9, 80) / 9, rng.integers(0, 2, 80)
+    pairs = [(a > b) + (a == b) / 2 for a in scores[labels == 1] for b in scores[labels == 0]]
+    assert learning.ranking_quality(scores, labels) == pytest.approx(np.mean(pairs))
+    assert learning.ranking_quality(scores, np.ones(80)) == 0.5
+
+
+def test_cross_validation_never_scores_rows_it_was_trained_on():
+    """Each row has its own feature: a model that only remembers rows can't rank unseen ones."""
+    labels = np.arange(60) // 3 % 2
+    rows = learning.stack([(np.array([k], np.int32), np.ones(1, np.float32)) for k in range(60)])
+
+    def remember(seen, known):
+        ones = set(seen[0][known == 1].tolist())
+        return lambda unseen: np.array([float(i in ones) for i in unseen[0]])
+
+    assert learning.cross_validated(rows, labels, remember) == 0.5
+    assert learning.cross_validated(rows, labels, lambda *_: lambda unseen: labels[unseen[0]]) == 1.0
+
+
+def test_repeated_documents_score_alike(spark, tables):
+    _, labels, _ = tables
+    docs = spark.createDataFrame([(1, "ka lo mi.", 9, None)] * 3, DOCS)
+    for score in (quality_model.score_quality, toxicity.score_toxicity):
+        got = [r.score for r in score(docs, labels).collect()]
+        assert len(got) == 3 and len(set(got)) == 1
