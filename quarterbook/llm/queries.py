@@ -72,7 +72,7 @@ def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> D
     docs = documents(spark, tables_dir).select(
         "*", file_shard.alias("file_shard"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     text = whole_text()
-    return resharding.resharded(docs, "file_shard", ["file", "row"], shards).select(
+    return resharding.reshard(docs, "file_shard", shards).select(
         "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 

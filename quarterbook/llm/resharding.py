@@ -2,8 +2,10 @@
 
 Old shards supply their bytes, new shards ask for their capacity, and a byte
 costs nothing where it stays. The flow between a few shards is solved exactly;
-its transfers are then cut out of every old shard along one order of its rows,
-large rows first, so that the cuts fall between small ones.
+its transfers are then cut out of every old shard along one order of its
+blocks, large rows first, so that the cuts fall between small ones. A row's
+block follows from the row itself, so the tasks that read the old files write
+the new ones directly: no text is shuffled.
 """
 
 from __future__ import annotations
@@ -11,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.llm.corpus import stored, whole_text
+from quarterbook.llm.corpus import whole_text
 from quarterbook.session import run_dir
 
-BLOCKS = 1024   # rows of one size class and old shard are summed in so many blocks
+BLOCKS = 1024   # rows of one size class and old shard are dealt to so many blocks
+
+FEW_FILES = 100_000   # the row counts of so many files are sent to every task; those of more are joined by a shuffle
 
 
 def even_capacities(total: int, shards: int) -> list[int]:
@@ -54,49 +58,27 @@ def cheapest_flow(supply: dict[int, int], demand: list[int]) -> dict[tuple[int,
     return {k: n for k, n in flow.items() if n}
 
 
-def _before(rows: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Adds ``before``: the sum of ``value`` over the rows before each one in its group, by way of blocks."""
-    order = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy(*group, "block").agg(F.sum(value).alias("n"))
-    blocks = blocks.select(*group, "block", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("base"))
-    inside = Window.partitionBy(*group, "block").orderBy("doc_id", "text_crc32", "size")
-    inside = inside.rowsBetween(Window.unboundedPreceding, 0)
-    summed = rows.withColumn("within", F.sum(value).over(inside) - F.col(value))
-    return summed.join(blocks, [*group, "block"]).withColumn("before", F.col("base") + F.col("within")).drop("base", "within")
-
+def transfers(rows: DataFrame, shards: int) -> list[tuple[int, int, int, int]]:
+    """(old shard, new shard, first block, last block): where every block of an old shard goes.
 
-def reshard(docs: DataFrame, old_shard: str, shards: int = 16, id_col: str = "doc_id", text_col: str = "text",
-            address: list[str] | None = None) -> DataFrame:
-    """One row per row of ``docs``: doc_id, size, text_crc32, old_shard, shard, slot.
-
-    A row's size is its text's UTF-8 bytes plus one. New shards hold equal
-    shares of all bytes, up to the row that lies on a cut; ``slot`` numbers
-    the rows of a shard from 0 without gaps. Null texts count as empty;
-    repeated rows and null ids are placed like any other; a null old shard
-    counts as shard 0. An empty table gives an empty result. Columns named by
-    ``address`` come along as one struct, ``address``.
+    ``rows`` has old_shard, block and size. Every old shard has at most 64
+    blocks for each of ``BLOCKS``, however many rows there are.
     """
-    text = whole_text(text_col)
-    carried = [F.struct(*address).alias("address")] if address else []
-    size = F.octet_length(text).cast("long") + 1
-    rows = docs.select(F.col(id_col).alias("doc_id"), size.alias("size"), F.crc32(text).alias("text_crc32"),
-                       F.coalesce(F.col(old_shard).cast("int"), F.lit(0)).alias("old_shard"), *carried)
-    place = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(BLOCKS))
-    rows = rows.withColumn("block", (64 - F.floor(F.log2("size"))) * BLOCKS + place)
-    rows = stored(rows, "reshard_rows")
-    supply = {r["old_shard"]: r["n"] for r in rows.groupBy("old_shard").agg(F.sum("size").alias("n")).collect()}
+    spark, before = rows.sparkSession, Window.partitionBy("old_shard").orderBy("block")
+    blocks = rows.groupBy("old_shard", "block").agg(F.sum("size").alias("n")).cache()
+    supply = {r["old_shard"]: r["n"] for r in blocks.groupBy("old_shard").agg(F.sum("n").alias("n")).collect()}
     flow, cuts, done = cheapest_flow(supply, even_capacities(sum(supply.values()), shards)), [], dict.fromkeys(supply, 0)
     for (i, j), n in sorted(flow.items(), key=lambda f: (f[0][0], f[0][0] != f[0][1], f[0][1])):
         cuts.append((i, j, done[i], done[i] + n))
         done[i] += n
-    cuts = docs.sparkSession.createDataFrame(cuts, "old_shard int, shard int, low long, high long")
-    middle = F.col("before") + F.floor(F.col("size") / 2)
-    placed = _before(rows, ["old_shard"], "size").join(F.broadcast(cuts), "old_shard")
-    placed = stored(placed.where((middle >= F.col("low")) & (middle < F.col("high"))).drop("before", "low", "high")
-                    .withColumn("one", F.lit(1)), "reshard_places")
-    return _before(placed, ["shard"], "one").select("doc_id", "size", "text_crc32", "old_shard", "shard",
-                                                    F.col("before").cast("long").alias("slot"),
-                                                    *(["address"] if address else []))
+    cuts = spark.createDataFrame(cuts, "old_shard int, shard int, low long, high long")
+    middle = F.sum("n").over(before) - F.ceil(F.col("n") / 2)
+    placed = blocks.withColumn("middle", middle).join(F.broadcast(cuts), "old_shard")
+    placed = placed.where((F.col("middle") >= F.col("low")) & (F.col("middle") < F.col("high")))
+    ranges = placed.groupBy("old_shard", "shard").agg(F.min("block").alias("first"), F.max("block").alias("last"))
+    found = [tuple(r) for r in ranges.collect()]  # fewer than old and new shards together
+    blocks.unpersist()
+    return found
 
 
 def rewrite_affected(docs: DataFrame, shard_col: str, old_shard_col: str,
@@ -105,7 +87,7 @@ def rewrite_affected(docs: DataFrame, shard_col: str, old_shard_col: str,
 
     Returns the folder and the numbers of the shards to replace. Shards that
     neither give nor get a row are not written. ``places`` may hold the same
-    two columns where they are cheaper to read.
+    pairs of shards where they are cheaper to read.
     """
     moved = (docs if places is None else places).where(~F.col(shard_col).eqNullSafe(F.col(old_shard_col))).select(
         F.explode(F.array(shard_col, old_shard_col)).alias("n")).dropna().distinct()
@@ -115,22 +97,44 @@ def rewrite_affected(docs: DataFrame, shard_col: str, old_shard_col: str,
     return folder, affected
 
 
-def resharded(docs: DataFrame, old_shard: str, address: list[str], shards: int = 16, id_col: str = "doc_id",
-              text_col: str = "text") -> DataFrame:
+def reshard(docs: DataFrame, old_shard: str, shards: int = 16, file_col: str = "file", row_col: str = "row",
+            text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` as they lie after the shards that change were written anew.
 
-    ``address`` names columns that together tell every row apart, such as its
-    file and its number there; none may be null. Adds old_shard, shard and
-    slot, which replace columns of these names. Rows of shards that change are
-    read from their new files, the others from ``docs``. An empty table gives
-    an empty result.
+    ``file_col`` and ``row_col`` hold a row's file and its number there, from
+    0; all rows of a file are of one old shard. New shards hold equal shares
+    of all bytes, up to the block that lies on a cut; a row's size is its
+    text's UTF-8 bytes plus one. Adds old_shard, shard and slot, which numbers
+    the rows of a shard from 0 without gaps; these and the file's columns are
+    replaced where ``docs`` has them. Rows of shards that change are read from
+    their new files, the others from ``docs``. Null texts count as empty;
+    repeated rows and null ids are placed like any other; a null old shard
+    counts as shard 0. An empty table gives an empty result.
     """
-    added = ["old_shard", "shard", "slot"]
-    places = stored(reshard(docs, old_shard, shards, id_col, text_col, address).select("address", *added), "reshard_plan")
-    places = places.withColumnRenamed("address", "__address")
-    rows = docs.withColumn("__address", F.struct(*address)).drop(*added).join(places, "__address").drop("__address")
-    folder, affected = rewrite_affected(rows, "shard", "old_shard", places)
-    written = docs.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-    if set(range(shards)) <= set(affected):
-        return written
-    return written.union(rows.where(~F.col("shard").isin(affected)))
+    text, added = whole_text(text_col), ["old_shard", "shard", "slot"]
+    size = F.octet_length(text).cast("long") + 1
+    place = F.pmod(F.xxhash64(F.col(row_col), F.crc32(text)), F.lit(BLOCKS))
+    block = (64 - F.floor(F.log2(size))) * BLOCKS + place
+    old = F.coalesce(F.col(old_shard).cast("int"), F.lit(0))
+    ranges = transfers(docs.select(old.alias("old_shard"), block.alias("block"), size.alias("size")), shards)
+    ranges = docs.sparkSession.createDataFrame(ranges, "__old int, shard int, first long, last long")
+
+    others = [name for name in docs.columns if name not in (*added, file_col, row_col)]
+    rows = docs.select(*others, F.col(file_col).alias("__file"), F.col(row_col).alias("__row"), old.alias("old_shard"),
+                       block.alias("__block"))
+    at = ranges.select("__old", "shard", F.col("first").alias("__first"), F.col("last").alias("__last"))
+    rows = rows.join(F.broadcast(at), (F.col("old_shard") == F.col("__old")) & F.col("__block").between(
+        F.col("__first"), F.col("__last"))).select(*others, "old_shard", "shard", "__file", "__row")
+    folder, affected = rewrite_affected(rows.drop("__file", "__row"), "shard", "old_shard",
+                                        ranges.withColumnRenamed("__old", "old_shard"))
+    written = docs.sparkSession.read.schema(rows.drop("__file", "__row").schema).parquet(folder)
+    now = written.select(*others, "old_shard", "shard", F.col("_metadata.file_path").alias("__file"),
+                         F.col("_metadata.row_index").alias("__row"))
+    if not set(range(shards)) <= set(affected):
+        now = now.union(rows.where(~F.col("shard").isin(affected)))
+    files = now.groupBy("shard", "__file").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("shard").orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("__file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__base"))
+    if len(now.inputFiles()) <= FEW_FILES:
+        files = F.broadcast(files)
+    return now.join(files, "__file").select(*others, "old_shard", "shard", (F.col("__base") + F.col("__row")).alias("slot"))

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import random
-import zlib
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from quarterbook.llm.resharding import cheapest_flow, reshard, resharded, rewrite_affected
+from quarterbook.llm.resharding import cheapest_flow, reshard, rewrite_affected
 
 
 def test_flow_moves_the_fewest_bytes():
@@ -27,49 +26,44 @@ def test_flow_moves_the_fewest_bytes():
         assert sum(n for (i, j), n in flow.items() if i != j) == total - stay
 
 
-def test_rows_are_placed_evenly(spark):
+def in_shards(docs, old_shard, folder):
+    """The rows written to files by their shard, and read back with each row's file and number."""
+    docs.write.partitionBy(old_shard).parquet(folder)
+    return docs.sparkSession.read.schema(docs.schema).parquet(folder).select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def test_rows_are_placed_evenly(spark, scratch):
     rng = random.Random(2)
-    rows = [(i, "é" * rng.randint(0, 60), rng.choice([0, 0, 0, 1, 2, 9, None])) for i in range(3000)]
-    rows += [(None, None, 1), (5, "same", 1), (5, "same", 1)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, size int")
-    got = reshard(docs, "size", 4).collect()
-    want = Counter((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode()), o or 0) for i, t, o in rows)
-    assert Counter((r.doc_id, r.size, r.text_crc32, r.old_shard) for r in got) == want
+    rows = [(i, "é" * rng.randint(0, 60), rng.choice([0, 0, 0, 1, 2, 9, None]), "clash") for i in range(3000)]
+    rows += [(None, None, 1, None), (5, "same", 1, None), (5, "same", 1, None)]
+    docs = in_shards(spark.createDataFrame(rows, "doc_id long, text string, size int, slot string").repartition(3),
+                     "size", f"{scratch}/docs")
+    result = reshard(docs, "size", 4)
+    got = result.collect()
+    want = Counter((i, t, o or 0) for i, t, o, _ in rows)
+    assert Counter((r.doc_id, r.text, r.old_shard) for r in got) == want
     sizes, slots = Counter(), defaultdict(list)
     for r in got:
-        sizes[r.shard] += r.size
+        sizes[r.shard] += len((r.text or "").encode()) + 1
         slots[r.shard].append(r.slot)
     assert set(sizes) == {0, 1, 2, 3} and max(sizes.values()) - min(sizes.values()) < 4 * 121
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert all("/reshard-" in name for name in result.inputFiles())
     assert reshard(docs.limit(0), "size").count() == 0
 
 
+def test_shards_that_already_fit_are_left_alone(spark, scratch):
+    rows = [(k, "abc", k % 2) for k in range(40)]
+    docs = in_shards(spark.createDataFrame(rows, "doc_id long, text string, old int"), "old", f"{scratch}/docs")
+    result = reshard(docs, "old", 2)
+    assert {(r.doc_id, r.shard) for r in result.collect()} == {(k, k % 2) for k in range(40)}
+    assert {(r.shard, r.slot) for r in result.collect()} == {(k, n) for k in range(2) for n in range(20)}
+    assert not any("/reshard-" in name for name in result.inputFiles())
+
+
 def test_only_affected_shards_are_written(spark):
     docs = spark.createDataFrame([(1, 0, 0), (2, 1, 0), (3, 2, 2), (4, 1, 1)], "doc_id int, shard int, old int")
     folder, affected = rewrite_affected(docs, "shard", "old")
     assert affected == [0, 1]
     assert {r.doc_id for r in spark.read.parquet(folder).select(F.col("doc_id")).collect()} == {1, 2, 4}
-
-
-def test_rows_are_read_from_the_rewritten_shards(spark):
-    rng = random.Random(4)
-    rows = [(rng.choice([None, k, 7]), rng.choice([None, "", "same", "x" * rng.randint(0, 90)]), rng.choice([0, 0, 1]), k, "clash")
-            for k in range(800)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, shard int, row int, address string").repartition(3)
-    got = resharded(docs, "shard", ["row"], 4)
-    kept = ["doc_id", "text", "old_shard", "row", "address"]
-    assert Counter(tuple(r) for r in got.select(*kept).collect()) == Counter(rows)
-    slots, sizes = defaultdict(list), Counter()
-    for r in got.collect():
-        slots[r.shard].append(r.slot)
-        sizes[r.shard] += len(r.text or "") + 1
-    assert set(slots) == {0, 1, 2, 3} and all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert max(sizes.values()) - min(sizes.values()) < 4 * 91
-    assert resharded(docs.limit(0), "shard", ["row"], 4).count() == 0
-
-
-def test_shards_that_already_fit_are_left_alone(spark):
-    rows = [(k, "abc", k % 2, k) for k in range(40)]
-    got = resharded(spark.createDataFrame(rows, "doc_id long, text string, old int, row int"), "old", ["row"], 2)
-    assert {(r.doc_id, r.shard) for r in got.collect()} == {(k, k % 2) for k in range(40)}
-    assert not any("reshard-" in name for name in got.inputFiles())
