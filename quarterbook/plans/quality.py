@@ -21,6 +21,8 @@ from .families import statement_accounts
 QUARANTINE_COLUMNS = ("source_file", "member", "landed_at", "period", "reg_ans", "cd_conta_contabil",
                       "vl_saldo_inicial", "vl_saldo_final")
 
+FILTER_ROWS = 4096   # of 32,768 bits each: 16 MB for every executor, whatever the ledger's size
+
 REASON_BAD_ID = "bad_id"
 REASON_BAD_ACCOUNT = "bad_account"
 REASON_BAD_OPENING = "bad_opening"
@@ -69,11 +71,31 @@ def comparable(lines: DataFrame) -> DataFrame:
     return lines.withColumn("descricao", F.sha2("descricao", 256)) if "descricao" in lines.columns else lines
 
 
+def possible_repeats(lines: DataFrame) -> DataFrame:
+    """All lines that occur more than once, and few others, so that the rest need not be compared in full.
+
+    Short hashes are counted first. Those of repeated lines set the bits of a
+    table of a fixed size, against which the lines are then filtered.
+    """
+    line_hash = F.xxhash64(*lines.columns)
+    bucket, bit = F.shiftrightunsigned("_hash", 15).bitwiseAND(FILTER_ROWS - 1), F.col("_hash").bitwiseAND(32767)
+    repeated = lines.groupBy(line_hash.alias("_hash")).count().where("count > 1")
+    table = repeated.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.expr("shiftleft(1, CAST(_hash & 7 AS INT))")) != 0
+    hashed = lines.withColumn("_hash", line_hash).withColumn("_bucket", bucket)
+    return hashed.join(F.broadcast(table), "_bucket").where(is_set).select(*lines.columns)
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct raw line (all columns equal, NULLs equal) occurring more than once, with its ``copies``."""
+    return possible_repeats(lines).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+
+
 def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct raw line (all columns equal, NULLs equal) occurring more than once."""
-    groups = comparable(lines).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    return groups.select("source_file", "member", "period", "reg_ans", "cd_conta_contabil",
-                         "vl_saldo_inicial", "vl_saldo_final", "copies")
+    """The identifying columns of each line that occurs more than once, and its number of copies."""
+    return repeated_lines(lines).select("source_file", "member", "period", "reg_ans", "cd_conta_contabil",
+                                        "vl_saldo_inicial", "vl_saldo_final", "copies")
 
 
 def ledger_quality_by_member(lines: DataFrame) -> DataFrame:
