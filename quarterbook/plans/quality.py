@@ -66,11 +66,6 @@ def run_quarantine(lines: DataFrame, quarantine_path: str, clean_path: str) -> d
     return {"quarantine": quarantine_path, "clean": clean_path}
 
 
-def comparable(lines: DataFrame) -> DataFrame:
-    """The lines with a digest for the long description, which reports compare but do not show."""
-    return lines.withColumn("descricao", F.sha2("descricao", 256)) if "descricao" in lines.columns else lines
-
-
 def possible_repeats(lines: DataFrame) -> DataFrame:
     """All lines that occur more than once, and few others, so that the rest need not be compared in full.
 
@@ -102,36 +97,24 @@ def ledger_quality_by_member(lines: DataFrame) -> DataFrame:
     """Per (source_file, member): lines, repeated lines, lines failing each
     test, and late lines (landed after the earliest line of the same archive).
 
-    One chain over one scan: exact full-row groups (the repeat count needs
-    them) carry their multiplicity and are tested once per distinct line; they
-    are summed per (member, landing time), a small table on which each
-    archive's earliest landing is a window per archive; a last sum per member
-    gives the report.
+    Lines are tested and counted per (member, landing time), a small table on
+    which each archive's earliest landing is a window per archive. A last sum
+    per member adds the copies of the lines that occur more than once.
     """
     keys = ["source_file", "member"]
-    groups = comparable(lines).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
-    c = line_checks(groups)
-    n = F.col("_n")
-
-    def weighted(test, weight=n):
-        return F.sum(F.when(test, weight).otherwise(0)).cast("bigint")
-
-    landings = groups.groupBy(*keys, "landed_at").agg(
-        F.sum(n).alias("lines"),
-        F.sum(n - 1).cast("bigint").alias("repeated"),
-        weighted(c["bad_id"]).alias("bad_id"),
-        weighted(c["bad_account"]).alias("bad_account"),
-        weighted(c["bad_opening"] | c["bad_closing"]).alias("bad_balance"))
+    c = line_checks(lines)
+    landings = lines.groupBy(*keys, "landed_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(c["bad_id"]).alias("bad_id"),
+        F.count_if(c["bad_account"]).alias("bad_account"),
+        F.count_if(c["bad_opening"] | c["bad_closing"]).alias("bad_balance"))
     # one row per (member, landing time): each archive's rows form a small window
     first = F.min("landed_at").over(Window.partitionBy("source_file"))
-    marked = landings.withColumn("_late", F.col("landed_at") > first)
-    return marked.groupBy(*keys).agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("repeated").cast("bigint").alias("repeated"),
-        F.sum("bad_id").cast("bigint").alias("bad_id"),
-        F.sum("bad_account").cast("bigint").alias("bad_account"),
-        F.sum("bad_balance").cast("bigint").alias("bad_balance"),
-        weighted(F.col("_late"), F.col("lines")).alias("late"))
+    marked = landings.withColumn("late", F.when(F.col("landed_at") > first, F.col("lines")).otherwise(0))
+    repeats = repeated_lines(lines).select(*keys, (F.col("copies") - 1).alias("repeated"))
+    counts = ("lines", "repeated", "bad_id", "bad_account", "bad_balance", "late")
+    return (marked.drop("landed_at").unionByName(repeats, allowMissingColumns=True).groupBy(*keys)
+            .agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in counts]))
 
 
 def balance_continuity(clean: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def test_look_back_reaches_the_scan_as_a_label_filter(spark, sf001, name):
     assert "PushedFilters: [IsNotNull(period), In(period," in plan or "In(period, [" in plan
 
 
-@pytest.mark.parametrize("name", ["duplicate_ledger_lines"])
+@pytest.mark.parametrize("name", ["duplicate_ledger_lines", "ledger_quality_by_member"])
 def test_only_likely_repeats_are_shuffled_whole(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "bitmap_construct_agg" in plan and "BroadcastHashJoin" in plan
