@@ -8,9 +8,7 @@ into a quarantine table with a reason and the cleaned ledger of the rest.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import MONEY, account_code, blank_to_null, entity_id, lenient_amount_valid
@@ -189,17 +187,19 @@ def uncounted_accounts(lines: DataFrame) -> DataFrame:
     are its totals; every other account starting with 3, 4 or 6 is listed, with
     its most frequent description and what was filed under it.
     """
+    # one pattern, so that a line's account is cleaned once and not for every code
     counted = statement_accounts()
-    moves = movements(lines, also=("descricao",))
-    account = F.col("account")
-    below = reduce(Column.__or__, [account.startswith(code) for code in counted])
-    above = account.isin(sorted({code[:n] for code in counted for n in range(1, len(code))}))
-    loose = moves.where(account.substr(1, 1).isin("3", "4", "6") & ~below & ~above)
-    order = F.struct(F.coalesce("year", F.lit(UNPARSED_YEAR)), "quarter", "period")
-    totals = loose.groupBy("account").agg(
-        F.min_by("period", order).alias("first_period"), F.max_by("period", F.struct("year", "quarter", "period")).alias("last_period"),
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("entity_id").alias("filers"), F.sum("movement").cast(MONEY).alias("movement"))
-    described = loose.groupBy("account", "descricao").count().groupBy("account").agg(
-        F.min_by("descricao", F.struct(-F.col("count"), "descricao")).alias("description"))
-    return totals.join(described, "account").select(
+    above = sorted({code[:n] for code in counted for n in range(1, len(code))})
+    uncounted = F.col("account").rlike(f"^(?!{'|'.join(counted)}|(?:{'|'.join(above)})$)[346]")
+    loose = movements(lines, also=("descricao",)).where(uncounted)
+    sums = (loose.groupBy("account", "descricao", "period", "year", "quarter")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("movement").alias("movement")))
+    described = sums.groupBy("account", "descricao").agg(
+        F.min(F.struct(F.coalesce("year", F.lit(UNPARSED_YEAR)), "quarter", "period")).alias("first"),
+        F.max(F.struct("year", "quarter", "period")).alias("last"), F.sum("lines").alias("lines"), F.sum("movement").alias("movement"))
+    totals = described.groupBy("account").agg(
+        F.min_by("descricao", F.struct(-F.col("lines"), "descricao")).alias("description"), F.min("first")["period"].alias("first_period"),
+        F.max("last")["period"].alias("last_period"), F.sum("lines").alias("lines"), F.sum("movement").cast(MONEY).alias("movement"))
+    filers = loose.select("account", "entity_id").distinct().groupBy("account").agg(F.count(F.lit(1)).alias("filers"))
+    return totals.join(filers, "account").select(
         "account", "description", "first_period", "last_period", "lines", "filers", "movement")

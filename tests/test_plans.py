@@ -68,3 +68,8 @@ def test_look_back_reaches_the_scan_as_a_label_filter(spark, sf001, name):
 def test_only_likely_repeats_are_shuffled_whole(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "bitmap_construct_agg" in plan and "BroadcastHashJoin" in plan
+
+
+def test_uncounted_accounts_clean_a_line_without_repeating_it_for_each_code(spark, sf001):
+    plan = _plan(jobs.uncounted_accounts(spark, sf001))
+    assert plan.count("regexp_replace(cd_conta_contabil") < 10
