@@ -3,9 +3,12 @@ before shuffles, group limits before exchanges, and a broadcast registry."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from quarterbook import jobs
+from quarterbook.streaming.ingest import _newest_per_key
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -73,3 +76,12 @@ def test_only_likely_repeats_are_shuffled_whole(spark, sf001, name):
 def test_uncounted_accounts_clean_a_line_without_repeating_it_for_each_code(spark, sf001):
     plan = _plan(jobs.uncounted_accounts(spark, sf001))
     assert plan.count("regexp_replace(cd_conta_contabil") < 10
+
+
+def test_newest_totals_are_found_without_sorting(spark):
+    totals = spark.createDataFrame(
+        [(1, "1T2023", 2023, 1, "311", 1, Decimal(5), 0), (1, "1T2023", 2023, 1, "311", 3, None, 1)],
+        "entity_id long, period string, year int, quarter int, account string, lines long, movement decimal(38,2), batch_id long")
+    newest = _newest_per_key(totals)
+    assert "SortAggregate" not in _plan(newest)
+    assert [tuple(r) for r in newest.collect()] == [(1, "1T2023", 2023, 1, "311", 3, None, 1)]
