@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from quarterbook.llm import collocations
 from tests.llm.plain_collocations import plain_collocations
@@ -56,6 +58,21 @@ def test_scores_beyond_64_bits(spark):
     assert row.selectExpr(f"{collocations.SCORE} AS score").first().score == 1000 * a * n // (l * r)
 
 
+def test_a_task_holds_little_and_sends_few_rows():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 50_000, 5_000))) for _ in range(800)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 800), pa.array(texts)], names=["lang", "text"])
+    every = np.full(collocations.FILTER_BITS // 8, 255, np.uint8)   # all words and pairs may be frequent
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for lang, found in collocations.words_by_language(iter([batch]))
+                   for part in collocations.stripes(lang, found, range(2, 3), {}, every, None))
+        assert tracemalloc.get_traced_memory()[1] < 200e6   # bytes
+    finally:
+        tracemalloc.stop()
+    assert rows < 10_000
+
+
 def test_empty_tables(spark):
     assert collocations.collocations(table(spark, [])).count() == 0
     assert collocations.collocations(table(spark, [("en", None)])).count() == 0
